@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import detail, reports
+from activity_analytics.plans import contacts, detail, quality, reports, trends
 from activity_analytics.sources.tables import Tables
 
 DEFAULT_START, DEFAULT_END = "20240101", "20241231"
@@ -162,3 +162,183 @@ def staged_union(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
     lo, hi = day_window(start, end)
     t = Tables(spark, data_dir)
     return detail.staged_union(t.activity, t.activity_contact, t.contact, t.email, t.address, lo, hi)
+
+
+# ---------------------------------------------------------------- data quality
+
+LONG_START, LONG_END = "20210101", "20241231"
+
+
+def repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participant links stored more than once, with their copies."""
+    return quality.repeated_links(Tables(spark, data_dir).activity_contact)
+
+
+def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose activity or contact does not exist."""
+    t = Tables(spark, data_dir)
+    return quality.dangling_links(t.activity, t.activity_contact, t.contact)
+
+
+def multiple_primary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts with more than one primary email or primary address."""
+    t = Tables(spark, data_dir)
+    return quality.multiple_primary_contacts(t.contact, t.email, t.address)
+
+
+def participantless_activities(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                               end: str = DEFAULT_END) -> DataFrame:
+    """Qualifying activities without a resolvable participant."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return quality.participantless_activities(t.activity, t.activity_contact, t.contact, lo, hi)
+
+
+def oversize_report_fields(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                           end: str = DEFAULT_END) -> DataFrame:
+    """Report values longer than the downstream table's 255-character columns."""
+    return quality.oversize_report_fields(activity_report(spark, data_dir, start, end))
+
+
+def excluded_activity_reasons(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                              end: str = DEFAULT_END) -> DataFrame:
+    """Every activity dated in the window with the first rule that drops it, or 'kept'."""
+    lo, hi = day_window(start, end)
+    return quality.excluded_activity_reasons(Tables(spark, data_dir).activity, lo, hi)
+
+
+def contact_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact names that differ only by case, accents or outer spaces."""
+    return quality.contact_name_variants(Tables(spark, data_dir).contact)
+
+
+def revision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of edited activities with their size, current revisions and latest id."""
+    return quality.revision_chains(Tables(spark, data_dir).activity)
+
+
+def report_contract_checks(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                           end: str = DEFAULT_END) -> DataFrame:
+    """The downstream extract checked against the target's width, NULL and length rules."""
+    return quality.contract_checks(downstream_report(spark, data_dir, start, end))
+
+
+def empty_extract_guard(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END) -> DataFrame:
+    """A check row that fails when the downstream extract for the window is empty."""
+    return quality.count_check(downstream_report(spark, data_dir, start, end), "non_empty_extract")
+
+
+def source_smoke_check(spark: SparkSession, data_dir: str, day: str = "20220101") -> DataFrame:
+    """A check row that fails when the activity report for one day is empty."""
+    return quality.count_check(activity_report(spark, data_dir, day, day), "source_smoke")
+
+
+def run_source_smoke_check(spark: SparkSession, data_dir: str, day: str = "20220101") -> DataFrame:
+    """As ``source_smoke_check``, raising ``CheckFailed`` when it fails."""
+    return quality.require_passed(source_smoke_check(spark, data_dir, day))
+
+
+# ---------------------------------------------------------------- contacts
+
+
+def contact_activity_lists(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                           end: str = DEFAULT_END) -> DataFrame:
+    """Per contact and role, the qualifying activities it takes part in."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return contacts.contact_activity_lists(t.activity, t.activity_contact, t.contact, lo, hi)
+
+
+def busiest_contacts(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                     end: str = DEFAULT_END, top: int = 100) -> DataFrame:
+    """The contacts in the most qualifying activities of the window."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return contacts.busiest_contacts(t.activity, t.activity_contact, t.contact, lo, hi, top)
+
+
+def activity_participant_counts(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                                end: str = DEFAULT_END) -> DataFrame:
+    """Distinct contacts per role of each qualifying activity."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return contacts.activity_participant_counts(t.activity, t.activity_contact, t.contact, lo, hi)
+
+
+def contact_co_participation(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                             end: str = DEFAULT_END, max_participants: int = 50,
+                             min_shared: int = 2) -> DataFrame:
+    """Contact pairs that repeatedly share non-bulk qualifying activities."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return contacts.contact_co_participation(
+        t.activity, t.activity_contact, t.contact, lo, hi, max_participants, min_shared)
+
+
+def contact_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts connected through shared normalised email addresses."""
+    t = Tables(spark, data_dir)
+    return contacts.contact_email_clusters(spark, t.contact, t.email)
+
+
+def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact with its primary emails and primary street addresses."""
+    t = Tables(spark, data_dir)
+    return contacts.contact_profile(t.contact, t.email, t.address)
+
+
+def target_mailing_list(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END) -> DataFrame:
+    """Distinct targets of the window with primary email and address."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return contacts.target_mailing_list(
+        t.activity, t.activity_contact, t.contact, t.email, t.address, lo, hi)
+
+
+def contact_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's latest qualifying activity per role, over all dates."""
+    t = Tables(spark, data_dir)
+    return contacts.contact_last_activity(t.activity, t.activity_contact, t.contact)
+
+
+# ---------------------------------------------------------------- trends
+
+
+def report_daily_counts(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END) -> DataFrame:
+    """Activity report rows per day of the window."""
+    lo, hi = day_window(start, end)
+    return trends.report_daily_counts(Tables(spark, data_dir).activity, lo, hi)
+
+
+def monthly_report_counts(spark: SparkSession, data_dir: str, start: str = LONG_START,
+                          end: str = LONG_END) -> DataFrame:
+    """Report rows per month, type and status."""
+    lo, hi = day_window(start, end)
+    return trends.monthly_report_counts(Tables(spark, data_dir).activity, lo, hi)
+
+
+def approx_daily_distinct_contacts(spark: SparkSession, data_dir: str, start: str = LONG_START,
+                                   end: str = LONG_END) -> DataFrame:
+    """Estimated distinct participating contacts per day."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return trends.approx_daily_distinct_contacts(t.activity, t.activity_contact, t.contact, lo, hi)
+
+
+def approx_busiest_contacts(spark: SparkSession, data_dir: str, start: str = LONG_START,
+                            end: str = LONG_END) -> DataFrame:
+    """Contacts holding at least 1% of the links of qualifying activities."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return trends.approx_busiest_contacts(t.activity, t.activity_contact, lo, hi)
+
+
+def approx_list_size_quantiles(spark: SparkSession, data_dir: str, start: str = LONG_START,
+                               end: str = LONG_END) -> DataFrame:
+    """Distribution of distinct participants per qualifying activity and role."""
+    lo, hi = day_window(start, end)
+    t = Tables(spark, data_dir)
+    return trends.approx_list_size_quantiles(t.activity, t.activity_contact, t.contact, lo, hi)
