@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, detail, quality, reports, trends
+from activity_analytics.plans import contacts, detail, exports, quality, reports, trends
+from activity_analytics.session import fresh_folder
 from activity_analytics.sources.tables import Tables
 
 DEFAULT_START, DEFAULT_END = "20240101", "20241231"
@@ -342,3 +343,38 @@ def approx_list_size_quantiles(spark: SparkSession, data_dir: str, start: str =
     lo, hi = day_window(start, end)
     t = Tables(spark, data_dir)
     return trends.approx_list_size_quantiles(t.activity, t.activity_contact, t.contact, lo, hi)
+
+
+# ---------------------------------------------------------------- CSV files
+
+
+def activity_report_csv_export(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                               end: str = DEFAULT_END, output: str | None = None) -> DataFrame:
+    """Write the report as CSV to ``output`` (a fresh folder by default); return the records as text."""
+    path = output or fresh_folder(spark, "report-csv")
+    return exports.export_report_csv(activity_report(spark, data_dir, start, end), path)
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                  end: str = DEFAULT_END) -> DataFrame:
+    """Write the report as CSV to a fresh folder and read it back with its types."""
+    return exports.roundtrip_csv(activity_report(spark, data_dir, start, end),
+                                 fresh_folder(spark, "report-roundtrip"))
+
+
+def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded export file: header present, record count, passed."""
+    return exports.export_file_validation(Tables(spark, data_dir).export_files)
+
+
+def snapshot_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of uploaded two-column snapshot files with their compact times parsed."""
+    return exports.snapshot_timestamp_parse(Tables(spark, data_dir).export_files)
+
+
+def export_file_import(spark: SparkSession, data_dir: str, staging: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Load report-shaped export records into a staging table, quarantining misfits."""
+    staging = staging or fresh_folder(spark, "import-staging")
+    quarantine = quarantine or staging.rstrip("/") + "-quarantine"
+    return exports.load_export_files(spark, Tables(spark, data_dir).export_files, staging, quarantine)
