@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_analytics import REPORTED_TYPES, TARGET
-from activity_analytics.functions.dates import day_window, parse_compact
+import datetime as dt
+
+from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, detail, exports, quality, reports, trends
+from activity_analytics.plans import contacts, detail, exports, quality, refresh, reports, trends
+from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
 from activity_analytics.sources.tables import Tables
 
@@ -378,3 +381,75 @@ def export_file_import(spark: SparkSession, data_dir: str, staging: str | None =
     staging = staging or fresh_folder(spark, "import-staging")
     quarantine = quarantine or staging.rstrip("/") + "-quarantine"
     return exports.load_export_files(spark, Tables(spark, data_dir).export_files, staging, quarantine)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def report_store_diff(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                      end: str = DEFAULT_END) -> DataFrame:
+    """Rows a refresh of the downstream table would add and remove."""
+    new = downstream_report(spark, data_dir, start, end)
+    return refresh.store_diff(Tables(spark, data_dir).report_store, new)
+
+
+def _sync(spark, data_dir, start, end, target, dry_run):
+    lo, hi = day_window(start, end)
+    table = VersionedTable(spark, target or fresh_folder(spark, "report-target"))
+    extract = downstream_report(spark, data_dir, start, end)
+    return refresh.sync(spark, extract, table, lo, hi, Tables(spark, data_dir).report_store, dry_run)
+
+
+def report_sync(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                end: str = DEFAULT_END, target: str | None = None) -> DataFrame:
+    """Validate the window's extract and replace the target table's rows all or nothing.
+
+    A new target starts with the current downstream rows (``report_store``).
+    """
+    return _sync(spark, data_dir, start, end, target, False)
+
+
+def report_sync_dry_run(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END, target: str | None = None) -> DataFrame:
+    """The sync's extract and validation summary, writing nothing."""
+    return _sync(spark, data_dir, start, end, target, True)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END, target: str | None = None) -> DataFrame:
+    """Load the extract into a fresh target, re-read it and reconcile counts and names."""
+    table = VersionedTable(spark, target or fresh_folder(spark, "reconcile-target"))
+    return refresh.reconcile(downstream_report(spark, data_dir, start, end), table)
+
+
+def source_snapshot(spark: SparkSession, data_dir: str, snapshot_date: str = "20250101",
+                    root: str | None = None) -> DataFrame:
+    """Land the five source tables as a typed snapshot under one date."""
+    t = Tables(spark, data_dir)
+    tables = {n: getattr(t, n) for n in ("activity", "activity_contact", "contact", "email", "address")}
+    return refresh.source_snapshot(spark, tables, root or fresh_folder(spark, "snapshots"),
+                                   parse_day(snapshot_date))
+
+
+def report_daily_backfill(spark: SparkSession, data_dir: str, first: str = LONG_START,
+                          last: str = LONG_END, root: str | None = None,
+                          chunk_days: int = 366) -> DataFrame:
+    """The report written per activity day over a long range, resumable after a stop."""
+    lo, hi = day_window(first, last)
+    inputs = _report_inputs(spark, data_dir)
+    return refresh.daily_backfill(
+        spark, lambda a, b: reports.activity_report(*inputs, a, b),
+        root or fresh_folder(spark, "backfill"), lo, hi, chunk_days)
+
+
+def report_upsert_by_activity(spark: SparkSession, data_dir: str,
+                              windows=(("20240101", "20240630"), ("20240401", "20241231")),
+                              root: str | None = None) -> DataFrame:
+    """Merge report windows, in order, into a table keyed by activity id; return the table."""
+    table = VersionedTable(spark, root or fresh_folder(spark, "report-by-activity"))
+    inputs = _report_inputs(spark, data_dir)
+    for start, end in windows:
+        lo, hi = day_window(start, end)
+        ids = filters.day_window(inputs[0], lo, hi).select("id")
+        refresh.merge_window(spark, table, reports.activity_report(*inputs, lo, hi), ids)
+    return table.read()
