@@ -99,23 +99,42 @@ def resolved_participants(
 
 def _names(r: int, collated: bool) -> Column:
     if collated:
-        return first_per_key(keyed_set(_role(r, F.col("name_key")), _role(r, F.col("sort_name"))))
+        return keyed_set(_role(r, F.col("name_key")), _role(r, F.col("sort_name")))
     return text_set(_role(r, F.col("sort_name")))
 
 
 def _emails(r: int, collated: bool) -> Column:
     if collated:
-        pairs = F.array_distinct(F.flatten(F.collect_set(_role(r, F.col("emails")))))
-        return first_per_key(F.sort_array(pairs))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(_role(r, F.col("emails"))))))
     return nested_text_set(_role(r, F.col("emails")))
 
 
+COLLATED_LISTS = (LIST_COLUMNS[0], LIST_COLUMNS[1], LIST_COLUMNS[5], LIST_COLUMNS[6])
+
+
+def collapse_keys(lists: DataFrame) -> DataFrame:
+    """Keep one spelling per fold key in the collated lists.
+
+    A separate projection over materialised columns: inside a lambda, a
+    reference to the aggregate expression itself would be re-evaluated for
+    every element.
+    """
+    return lists.select([
+        first_per_key(F.col(c)).alias(c) if c in COLLATED_LISTS else F.col(c)
+        for c in lists.columns
+    ])
+
+
 def _ids(r: int) -> Column:
     return id_set(_role(r, F.col("contact_id")))
 
 
 def list_aggregates(collated: bool = False) -> list[Column]:
-    """The seven list aggregates over resolved participant rows, as arrays."""
+    """The seven list aggregates over resolved participant rows, as arrays.
+
+    With ``collated`` the name and email lists are sorted (key, value) pairs
+    for ``collapse_keys``.
+    """
     return [
         _names(ASSIGNEE, collated).alias(LIST_COLUMNS[0]),
         _names(TARGET, collated).alias(LIST_COLUMNS[1]),
@@ -137,6 +156,8 @@ def _report(
         .groupBy(F.col("activity_id").alias("civicrm_activity_id"))
         .agg(*list_aggregates(collated))
     )
+    if collated:
+        lists = collapse_keys(lists)
     joined = activity_attributes(acts).join(
         lists, "civicrm_activity_id", "left" if keep_empty else "inner"
     )

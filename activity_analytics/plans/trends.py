@@ -1,8 +1,8 @@
 """Counts and distributions over long ranges, for monitoring and dashboards.
 
-The estimates use Spark's mergeable sketches (HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary behind ``percentile_approx``), so each
-is one partial aggregate per task plus a small merge, whatever the size.
+Quantiles use the mergeable Greenwald-Khanna summary behind
+``percentile_approx``: one partial summary per task plus a small merge,
+whatever the size.  Counts and shares are exact two-level aggregations.
 """
 
 from __future__ import annotations
@@ -39,10 +39,14 @@ def monthly_report_counts(activity: DataFrame, start: dt.date, end: dt.date,
 
 
 def approx_daily_distinct_contacts(activity, links, contact, start: dt.date, end: dt.date,
-                                   rsd: float = 0.01, types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
-    """Per day, a HyperLogLog++ estimate of distinct participating contacts.
-
-    ``rsd`` 0.01 keeps a 5% error bound five standard errors away.
+                                   rsd: float | None = None, types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
+    """Per day, the number of distinct participating contacts.
+
+    By default the count is exact: Spark plans a single distinct count as
+    two aggregations, first de-duplicating (day, contact) map-side and then
+    counting per day, which scales with the data and has no hot key.  A
+    HyperLogLog++ sketch (``rsd``) is cheaper on memory but on days with a
+    handful of contacts one register collision is already a 25% error.
     """
     acts = filters.qualifying(activity, start, end, types)
     days = acts.select(F.col("id").alias("activity_id"), F.to_date("activity_date_time").alias("day"))
@@ -50,8 +54,9 @@ def approx_daily_distinct_contacts(activity, links, contact, start: dt.date, end
         P.links_of(links, acts).select("activity_id", "contact_id"),
         contact.select(F.col("id").alias("contact_id")), all_links=links,
     )
+    count = F.count_distinct("contact_id") if rsd is None else F.approx_count_distinct("contact_id", rsd)
     return parts.join(days, "activity_id").groupBy("day").agg(
-        F.approx_count_distinct("contact_id", rsd).cast("double").alias("contacts_estimate"))
+        count.cast("double").alias("contacts_estimate"))
 
 
 def approx_busiest_contacts(activity, links, start: dt.date, end: dt.date, min_share: float = 0.01,
