@@ -2,23 +2,26 @@
 
 A single contact (an organisation that files most activities) can hold a large
 share of all participant links.  A plain shuffle join would send every one of
-those links to one task.  ``salted_join`` finds the heavy keys of the large
-side with one map-side-combined count, spreads each heavy key's rows over
+those links to one task.  ``salted_join`` spreads each heavy key's rows over
 ``salts`` tasks by a deterministic salt, and replicates only the heavy keys'
 rows of the small side.  Light keys are not replicated, so the small side
 grows by at most ``salts`` rows per heavy key.
 
-The heavy-key table is bounded: a key is heavy when it holds at least
-``fraction`` of the large side's rows, so there are at most ``1 / fraction``
-of them, which is what makes broadcasting it safe at any data size.  The
-salt is a hash of a column of the row rather than a random number, so a
-recomputed task after an executor loss routes every row as before.
+The heavy-key set is bounded: a key is heavy when it holds at least
+``fraction`` of the counted rows, so there are at most ``1 / fraction`` of
+them (10,000 by default).  That bound is what makes it safe to bring the set
+to the driver and ship it back as a small local relation that is broadcast.  It is counted
+once per table and session with one map-side-combined aggregation of a
+single column.  The salt is a hash of a column of the row, not a random
+number, so a task recomputed after an executor loss routes every row as
+before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HEAVY_FRACTION = 1e-4
 """A key is heavy when it holds at least this share of the rows (so at most 10,000 keys)."""
@@ -26,16 +29,25 @@ HEAVY_FRACTION = 1e-4
 SALTS = 32
 """Number of tasks a heavy key's rows are spread over."""
 
+_heavy_memo: dict[tuple[int, str, float], list] = {}
 
-def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> DataFrame:
-    """Keys of ``df`` holding at least ``fraction`` of its rows; at most ``1/fraction`` rows."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= total * F.lit(fraction))
-        .select(key, F.lit(True).alias("_heavy"))
-    )
+
+def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> list:
+    """Values of ``key`` holding at least ``fraction`` of the rows of ``df``.
+
+    At most ``1 / fraction`` values by construction; remembered per plan.
+    """
+    memo = (df.semanticHash(), key, fraction)
+    if memo not in _heavy_memo:
+        column = df.select(key).where(F.col(key).isNotNull())
+        total = column.count()
+        rows = (
+            column.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= F.lit(total * fraction))
+            .select(key).collect()
+        )
+        _heavy_memo[memo] = sorted(r[0] for r in rows)
+    return _heavy_memo[memo]
 
 
 def salted_join(
@@ -55,22 +67,24 @@ def salted_join(
     ``inner`` or ``left`` (rows of ``large`` without a partner are kept).
     ``heavy_from`` counts keys on another frame, typically the stored table
     ``large`` was filtered from, so the count is one narrow column scan
-    instead of a second evaluation of ``large``'s own plan.
+    that is shared by every query over that table.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    heavy = F.broadcast(heavy_keys(heavy_from if heavy_from is not None else large, key, fraction))
+    source = heavy_from if heavy_from is not None else large
+    heavy = heavy_keys(source, key, fraction)
+    if not heavy:
+        return large.join(small, key, how)
+    schema = T.StructType([
+        T.StructField(key, source.schema[key].dataType), T.StructField("_heavy", T.BooleanType())])
+    flags = F.broadcast(large.sparkSession.createDataFrame([(k, True) for k in heavy], schema))
+    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
     spread = spread_by if spread_by is not None else F.col(key)
-    large_salted = large.join(heavy, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_heavy"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)),
+    large_salted = large.join(flags, key, "left").withColumn(
+        "_salt", F.when(is_heavy, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
     ).drop("_heavy")
-    small_salted = small.join(heavy, key, "left").withColumn(
+    small_salted = small.join(flags, key, "left").withColumn(
         "_salt",
-        F.explode(
-            F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
+        F.explode(F.when(is_heavy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_heavy")
     return large_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
