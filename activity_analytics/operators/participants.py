@@ -24,9 +24,14 @@ def activity_ids(activities: DataFrame) -> DataFrame:
 
 
 def links_of(links: DataFrame, activities: DataFrame, roles: Iterable[int] = ROLES) -> DataFrame:
-    """Link rows of the given roles whose activity is in ``activities``; repeats kept."""
-    return links.where(F.col("record_type_id").isin(list(roles))).join(
-        activity_ids(activities), "activity_id", "left_semi"
+    """Link rows of the given roles whose activity is in ``activities``; repeats kept.
+
+    Activity ids are unique, so an inner join is the semi-join; it is salted
+    because a bulk mailing can hold a large share of all links.
+    """
+    return salted_join(
+        links.where(F.col("record_type_id").isin(list(roles))), activity_ids(activities),
+        "activity_id", "inner", spread_by=F.col("contact_id"), heavy_from=links,
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from activity_analytics import ASSIGNEE, REPORTED_TYPES, SOURCE, TARGET
 from activity_analytics.operators import filters, participants as P
+from activity_analytics.operators.skew import salted_join
 from activity_analytics.plans.reports import ACTIVITY_COLUMNS, activity_attributes
 
 ADDRESS_COLUMNS = ("street_name", "street_number", "street_address", "city", "postal_code")
@@ -76,11 +77,12 @@ def _source_rows(acts, links, contact, email) -> DataFrame:
     return P.resolve(P.links_of(links, acts, [SOURCE]), per_contact, all_links=links)
 
 
-def _with_activity(rows: DataFrame, acts: DataFrame) -> DataFrame:
+def _with_activity(rows: DataFrame, acts: DataFrame, links: DataFrame) -> DataFrame:
+    """Attach activity columns; salted, as a bulk activity can hold many rows."""
     attrs = activity_attributes(acts).withColumnRenamed("civicrm_activity_id", "activity_id")
-    return rows.join(attrs, "activity_id", "inner").withColumnRenamed(
-        "activity_id", "civicrm_activity_id"
-    )
+    joined = salted_join(rows, attrs, "activity_id", "inner", spread_by=F.xxhash64(*rows.columns),
+                         heavy_from=links)
+    return joined.withColumnRenamed("activity_id", "civicrm_activity_id")
 
 
 def target_detail(
@@ -89,7 +91,7 @@ def target_detail(
 ) -> DataFrame:
     """One row per qualifying activity x target link x primary email x primary address."""
     acts = filters.qualifying(activity, start, end, types)
-    rows = _with_activity(_target_rows(acts, links, contact, email, address), acts)
+    rows = _with_activity(_target_rows(acts, links, contact, email, address), acts, links)
     return rows.select([c for c, _ in TARGET_DETAIL_COLUMNS])
 
 
@@ -142,7 +144,7 @@ def staged_union(
     union = targets.unionByName(assigned, allowMissingColumns=True).unionByName(
         sourced, allowMissingColumns=True
     )
-    rows = _with_activity(union, acts)
+    rows = _with_activity(union, acts, links)
     string_cols = {"civicrm_contact_contact_target_id", *STAGED_EXTRA_COLUMNS}
     out = []
     for name in [c for c, _ in TARGET_DETAIL_COLUMNS] + list(STAGED_EXTRA_COLUMNS):

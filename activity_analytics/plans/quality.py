@@ -58,10 +58,10 @@ def dangling_links(activity: DataFrame, links: DataFrame, contact: DataFrame) ->
     triples = links.groupBy(*LINK_KEY).agg(F.count(F.lit(1)).alias("copies"))
     acts = activity.select(F.col("id").alias("activity_id"), F.lit(True).alias("_has_activity"))
     contacts = contact.select(F.col("id").alias("contact_id"), F.lit(True).alias("_has_contact"))
-    flagged = salted_join(
-        triples.join(acts, "activity_id", "left"), contacts, "contact_id", "left",
-        spread_by=F.col("activity_id"), heavy_from=links,
-    )
+    with_activity = salted_join(triples, acts, "activity_id", "left",
+                                spread_by=F.col("contact_id"), heavy_from=links)
+    flagged = salted_join(with_activity, contacts, "contact_id", "left",
+                          spread_by=F.col("activity_id"), heavy_from=links)
     no_act, no_contact = F.col("_has_activity").isNull(), F.col("_has_contact").isNull()
     return flagged.where(no_act | no_contact).select(
         *LINK_KEY,
