@@ -340,6 +340,13 @@ def approx_busiest_contacts(spark: SparkSession, data_dir: str, start: str = LON
     return trends.approx_busiest_contacts(t.activity, t.activity_contact, lo, hi)
 
 
+def stale_report_days(spark: SparkSession, data_dir: str, since: str = "20240601000000",
+                      start: str = LONG_START, end: str = LONG_END) -> DataFrame:
+    """Report days with activities modified at or after ``since`` (compact time)."""
+    lo, hi = day_window(start, end)
+    return trends.stale_report_days(Tables(spark, data_dir).activity, parse_compact(since), lo, hi)
+
+
 def approx_list_size_quantiles(spark: SparkSession, data_dir: str, start: str = LONG_START,
                                end: str = LONG_END) -> DataFrame:
     """Distribution of distinct participants per qualifying activity and role."""
@@ -433,13 +440,22 @@ def source_snapshot(spark: SparkSession, data_dir: str, snapshot_date: str = "20
 
 def report_daily_backfill(spark: SparkSession, data_dir: str, first: str = LONG_START,
                           last: str = LONG_END, root: str | None = None,
-                          chunk_days: int = 366) -> DataFrame:
-    """The report written per activity day over a long range, resumable after a stop."""
+                          chunk_days: int = 366, rebuild_since: str | None = None) -> DataFrame:
+    """The report written per activity day over a long range, resumable after a stop.
+
+    With ``rebuild_since`` (compact time), days holding activities modified
+    since then are rebuilt even if already done.
+    """
     lo, hi = day_window(first, last)
     inputs = _report_inputs(spark, data_dir)
+    rebuild = None
+    if rebuild_since:
+        stale = trends.stale_report_days(inputs[0], parse_compact(rebuild_since), lo, hi)
+        # At most one row per day of the range.
+        rebuild = {r["report_date"] for r in stale.select("report_date").collect()}
     return refresh.daily_backfill(
         spark, lambda a, b: reports.activity_report(*inputs, a, b),
-        root or fresh_folder(spark, "backfill"), lo, hi, chunk_days)
+        root or fresh_folder(spark, "backfill"), lo, hi, chunk_days, rebuild)
 
 
 def report_upsert_by_activity(spark: SparkSession, data_dir: str,

@@ -144,19 +144,22 @@ def source_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
 
 
 def daily_backfill(spark: SparkSession, report_for: Callable[[dt.date, dt.date], DataFrame],
-                   root: str, first: dt.date, last: dt.date, chunk_days: int = 366) -> DataFrame:
+                   root: str, first: dt.date, last: dt.date, chunk_days: int = 366,
+                   rebuild: set[dt.date] | None = None) -> DataFrame:
     # Progress holds one row per finished day: at most a few thousand rows for a decade.
     """Write the report per activity day into ``root/report_date=…`` partitions.
 
     Days are processed in chunks of ``chunk_days``; each chunk is one job
     whose days are replaced whole (dynamic partition overwrite) and then
     recorded in ``root/_progress``.  A rerun skips recorded days, so a stop
-    loses at most the chunk in flight and no day is written twice.
+    loses at most the chunk in flight and no day is written twice.  Days in
+    ``rebuild`` (for example the stale days after late edits) are redone.
     """
     progress = f"{root.rstrip('/')}/_progress"
     done: set[dt.date] = set()
     if path_exists(spark, progress):
         done = {r["day"] for r in spark.read.parquet(progress).collect()}
+    done -= rebuild or set()
     day = first
     while day <= last:
         chunk_end = min(last, day + dt.timedelta(days=chunk_days - 1))

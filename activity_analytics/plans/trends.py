@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_analytics import REPORTED_TYPES
+from activity_analytics.functions.dates import ntz
 from activity_analytics.operators import filters, participants as P
 
 
@@ -91,3 +92,15 @@ def approx_list_size_quantiles(activity, links, contact, start: dt.date, end: dt
         F.col("q")[2].cast("double").alias("q99"),
         "max_size",
     )
+
+
+def stale_report_days(activity: DataFrame, since: dt.datetime, start: dt.date, end: dt.date) -> DataFrame:
+    """Activity days of the window holding rows modified at or after ``since``.
+
+    These are the report partitions a daily backfill must rebuild after late
+    edits.  Every modified row counts, qualifying or not: an edit can also
+    make an activity stop qualifying and so remove its report row.
+    """
+    modified = filters.day_window(activity, start, end).where(F.col("modified_date") >= ntz(since))
+    return modified.groupBy(F.to_date("activity_date_time").alias("report_date")).agg(
+        F.count(F.lit(1)).alias("modified_activities"))
