@@ -15,7 +15,7 @@ import datetime as dt
 
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, detail, exports, quality, refresh, reports, trends
+from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends
 from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
 from activity_analytics.sources.tables import Tables
@@ -87,6 +87,13 @@ def distinct_id_lists(spark: SparkSession, data_dir: str, start: str = DEFAULT_S
 
 
 
+def windowed_sql(spark: SparkSession, data_dir: str, statement: str, start: str = DEFAULT_START,
+                 end: str = DEFAULT_END) -> DataFrame:
+    """Run ``statement`` over the tables with ``:start`` and ``:end_exclusive`` bound to the window."""
+    lo, hi = day_window(start, end)
+    return custom_sql.windowed_sql(spark, data_dir, statement, lo, hi)
+
+
 # ---------------------------------------------------------------- selections
 
 

@@ -193,3 +193,12 @@ def test_day_window_keeps_the_whole_last_second(spark):
     assert sorted(r.id for r in filters.day_window(df, lo, hi).collect()) == [1, 2]
     inclusive = filters.time_range(df, parse_compact("20220101000000"), parse_compact("20220101235959"))
     assert sorted(r.id for r in inclusive.collect()) == [1]
+
+
+def test_windowed_sql_binds_the_window(spark, odd):
+    statement = """
+        SELECT id FROM activity
+        WHERE activity_date_time >= CAST(:start AS TIMESTAMP_NTZ)
+          AND activity_date_time < CAST(:end_exclusive AS TIMESTAMP_NTZ)"""
+    got = {r.id for r in jobs.windowed_sql(spark, odd, statement, "20230601", "20230601").collect()}
+    assert got == {r.id for r in jobs.day_window_activities(spark, odd).collect()}
