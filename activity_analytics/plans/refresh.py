@@ -67,6 +67,11 @@ def sync(spark: SparkSession, extract: DataFrame, target: VersionedTable, start:
         current = target.read() if target.exists() else initial
         rows = current.count() if current is not None else 0
         return _summary(spark, start, end, extracted, invalid, False, rows)
+    if extract.isEmpty():
+        # Nothing to publish: stop before anything is written, even a staged copy.
+        current = target.read() if target.exists() else initial
+        rows = current.count() if current is not None else 0
+        return _summary(spark, start, end, 0, 0, False, rows)
     target.ensure(DOWNSTREAM_SCHEMA, initial)
     version = target.stage(extract)
     staged = target.read_version(version)
