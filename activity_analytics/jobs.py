@@ -16,6 +16,7 @@ import datetime as dt
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
 from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends
+from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
 from activity_analytics.sources.tables import Tables
@@ -469,10 +470,12 @@ def report_upsert_by_activity(spark: SparkSession, data_dir: str,
                               windows=(("20240101", "20240630"), ("20240401", "20241231")),
                               root: str | None = None) -> DataFrame:
     """Merge report windows, in order, into a table keyed by activity id; return the table."""
-    table = VersionedTable(spark, root or fresh_folder(spark, "report-by-activity"))
     inputs = _report_inputs(spark, data_dir)
-    for start, end in windows:
-        lo, hi = day_window(start, end)
+    bounds = [day_window(start, end) for start, end in windows]
+    schema = reports.activity_report(*inputs, *bounds[0]).schema
+    table = MonthlyTable(spark, root or fresh_folder(spark, "report-by-activity"), schema,
+                         "civicrm_activity_id", "civicrm_activity_activity_date_time")
+    for lo, hi in bounds:
         ids = filters.day_window(inputs[0], lo, hi).select("id")
-        refresh.merge_window(spark, table, reports.activity_report(*inputs, lo, hi), ids)
+        refresh.merge_window(table, reports.activity_report(*inputs, lo, hi), ids)
     return table.read()

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from activity_analytics.plans.reports import DOWNSTREAM_NAMES
 from activity_analytics.sources.tables import SCHEMAS, SOURCE_TABLES
+from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable, path_exists
 
 MAX_TEXT = 255
@@ -182,17 +183,13 @@ def daily_backfill(spark: SparkSession, report_for: Callable[[dt.date, dt.date],
     return spark.read.schema(schema).parquet(root)
 
 
-def merge_window(spark: SparkSession, table: VersionedTable, window_report: DataFrame,
-                 window_ids: DataFrame) -> None:
+def merge_window(table: MonthlyTable, window_report: DataFrame, window_ids: DataFrame) -> None:
     """Replace the rows of the window's activities by ``window_report``; keep all others.
 
     ``window_ids`` holds every activity id dated in the window, qualifying or
-    not, so rows of activities that stopped qualifying are removed.  The new
-    content is staged as a version and published in one step, so a restart
-    sees the table before or after the merge, and merging again is a no-op.
+    not, so rows of activities that stopped qualifying are removed.  Only the
+    months holding a touched row are rewritten, each published whole, so a
+    restart sees every month before or after the merge, and merging the
+    same window again changes nothing.
     """
-    table.ensure(window_report.schema)
-    kept = table.read().join(
-        window_ids.select(F.col("id").alias("civicrm_activity_id")), "civicrm_activity_id", "left_anti")
-    merged = kept.select(window_report.columns).unionByName(window_report)
-    table.publish(table.stage(merged))
+    table.merge(window_report, window_ids.select(F.col("id").alias("civicrm_activity_id")))

@@ -22,6 +22,7 @@ class _FS:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -40,22 +41,38 @@ class _FS:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        out = self.fs.create(self.p(path), True)
+        out = self.fs.create(self.p(path), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
     def replace(self, src: str, dst: str) -> None:
-        if self.fs.exists(self.p(dst)):
-            self.fs.delete(self.p(dst), False)
-        if not self.fs.rename(self.p(src), self.p(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
+        """Rename ``src`` over ``dst`` in one step; an existing ``dst`` is overwritten."""
+        fs_api = self._jvm.org.apache.hadoop.fs
+        ctx = fs_api.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        options = self._gateway.new_array(fs_api.Options.Rename, 1)
+        options[0] = fs_api.Options.Rename.OVERWRITE
+        ctx.rename(self.p(src), self.p(dst), options)
+
+    def write_atomic(self, path: str, text: str) -> None:
+        """Replace the one-line file ``path`` with ``text`` in one rename."""
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+        self.write_text(tmp, text)
+        self.replace(tmp, path)
+
+    def list_names(self, folder: str) -> list[str]:
+        return [st.getPath().getName() for st in self.fs.listStatus(self.p(folder))]
 
     def delete_tree(self, path: str) -> None:
         self.fs.delete(self.p(path), True)
 
 
+def hadoop_fs(spark: SparkSession, root: str) -> _FS:
+    """File operations on the file system holding ``root``."""
+    return _FS(spark, root)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 
@@ -107,9 +124,7 @@ class VersionedTable:
 
     def publish(self, version: str) -> None:
         """Make ``version`` the live content in one rename."""
-        tmp = f"{self.root}/_CURRENT.{uuid.uuid4().hex}.tmp"
-        self._fs.write_text(tmp, version)
-        self._fs.replace(tmp, self._pointer())
+        self._fs.write_atomic(self._pointer(), version)
 
     def discard(self, version: str) -> None:
         """Remove a version this run staged and did not publish."""

@@ -11,8 +11,9 @@ rows of exactly the activities it touches:
    the static participant tables, and replace their previous report rows
    (activities that stopped qualifying lose theirs).
 
-Both tables are versioned and published whole, and a replayed batch
-recomputes the same rows, so a restart neither loses nor repeats updates.
+Both tables are stored by month and a batch rewrites only the months it
+touches, each published whole; a replayed batch recomputes the same rows,
+so a restart neither loses nor repeats updates.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from activity_analytics import REPORTED_TYPES
 from activity_analytics.plans.reports import activity_report
 from activity_analytics.sources.tables import SCHEMAS
-from activity_analytics.sources.versioned import VersionedTable
+from activity_analytics.session import checkpoint_root
+from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.streaming.batches import run_available
 
 
@@ -35,39 +37,48 @@ def _latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, state: VersionedTable, report: VersionedTable,
+def apply_batch(spark: SparkSession, batch: DataFrame, state: MonthlyTable, report: MonthlyTable,
                 links: DataFrame, contact: DataFrame, email: DataFrame, start: dt.date, end: dt.date,
                 types: Iterable[int] = REPORTED_TYPES) -> None:
     """Fold one batch of activity rows into the stored state and report."""
     cols = SCHEMAS["activity"].fieldNames()
-    state.ensure(SCHEMAS["activity"])
     touched = batch.select("id").distinct()
-    old = state.read()
-    prior = old.join(touched, "id", "left_semi")
-    winners = _latest(prior.unionByName(batch.select(cols))).persist()
-    state.publish(state.stage(old.join(touched, "id", "left_anti").select(cols).unionByName(winners)))
+    prior = state.read().join(touched, "id", "left_semi")
+    # Written to the checkpoint folder: the state is read again by the merge below.
+    winners = _latest(prior.unionByName(batch.select(cols))).checkpoint()
+    state.merge(winners, touched)
     fresh = activity_report(winners, links, contact, email, start, end, types)
-    report.ensure(fresh.schema)
-    current = report.read()
-    kept = current.join(touched.select(F.col("id").alias("civicrm_activity_id")),
-                        "civicrm_activity_id", "left_anti").select(fresh.columns)
-    report.publish(report.stage(kept.unionByName(fresh)))
-    winners.unpersist()
+    report.merge(fresh, touched.select(F.col("id").alias("civicrm_activity_id")))
 
 
 def consume(spark: SparkSession, activity_stream: DataFrame, links: DataFrame, contact: DataFrame,
             email: DataFrame, store: str, checkpoint: str, start: dt.date, end: dt.date,
             types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
-    """Consume the activity stream and return the current report."""
-    root = store.rstrip("/")
-    state, report = VersionedTable(spark, f"{root}/state"), VersionedTable(spark, f"{root}/report")
+    """Consume the activity stream and return the current report.
+
+    Needs ``spark.checkpoint.dir`` (shared storage on a cluster) for the
+    per-batch state checkpoints.
+    """
+    checkpoint_root(spark)
+    state, report = _tables(spark, store, links, contact, email)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, state, report, links, contact, email, start, end, types)
 
     run_available(activity_stream.writeStream.foreachBatch(each), checkpoint)
-    return current_report(spark, store)
+    return report.read()
+
+
+def _tables(spark, store, links, contact, email):
+    root = store.rstrip("/")
+    empty = spark.createDataFrame([], SCHEMAS["activity"])
+    report_schema = activity_report(empty, links, contact, email, dt.date(2000, 1, 1), dt.date(2000, 1, 1)).schema
+    state = MonthlyTable(spark, f"{root}/state", SCHEMAS["activity"], "id", "activity_date_time")
+    report = MonthlyTable(spark, f"{root}/report", report_schema, "civicrm_activity_id",
+                          "civicrm_activity_activity_date_time")
+    return state, report
 
 
-def current_report(spark: SparkSession, store: str) -> DataFrame:
-    return VersionedTable(spark, f"{store.rstrip('/')}/report").read()
+def current_report(spark: SparkSession, store: str, links: DataFrame, contact: DataFrame,
+                   email: DataFrame) -> DataFrame:
+    return _tables(spark, store, links, contact, email)[1].read()
