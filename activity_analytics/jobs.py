@@ -8,11 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from activity_analytics import REPORTED_TYPES, TARGET
-import datetime as dt
-
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
 from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends

@@ -77,10 +77,6 @@ def snapshot_timestamp_parse(files: DataFrame) -> DataFrame:
         compact_to_timestamp(second).alias("activity_date_time"))
 
 
-# Report column -> downstream column, for 14-column files.
-_REPORT_TO_DOWNSTREAM = dict(DOWNSTREAM_COLUMNS)
-
-
 def _classified(files: DataFrame) -> DataFrame:
     recs = _data_records(files)
     is9 = _is_header(F.col("header"), DOWNSTREAM_NAMES)
