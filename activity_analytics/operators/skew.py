@@ -26,24 +26,29 @@ from pyspark.sql import types as T
 HEAVY_FRACTION = 1e-4
 """A key is heavy when it holds at least this share of the rows (so at most 10,000 keys)."""
 
+MIN_HEAVY_ROWS = 100_000
+"""A key is heavy only with at least this many rows as well; smaller groups fit any task."""
+
 SALTS = 32
 """Number of tasks a heavy key's rows are spread over."""
 
-_heavy_memo: dict[tuple[int, str, float], list] = {}
+_heavy_memo: dict[tuple, list] = {}
 
 
 def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> list:
-    """Values of ``key`` holding at least ``fraction`` of the rows of ``df``.
+    """Values of ``key`` holding at least ``fraction`` of the rows of ``df``
+    (and at least ``MIN_HEAVY_ROWS`` rows).
 
     At most ``1 / fraction`` values by construction; remembered per plan.
     """
-    memo = (df.semanticHash(), key, fraction)
+    memo = (df.semanticHash(), key, fraction, MIN_HEAVY_ROWS)
     if memo not in _heavy_memo:
         column = df.select(key).where(F.col(key).isNotNull())
         total = column.count()
+        floor = max(total * fraction, MIN_HEAVY_ROWS)
         rows = (
             column.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= F.lit(total * fraction))
+            .where(F.col("_rows") >= F.lit(floor))
             .select(key).collect()
         )
         _heavy_memo[memo] = sorted(r[0] for r in rows)

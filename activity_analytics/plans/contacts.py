@@ -85,7 +85,9 @@ def contact_co_participation(activity, links, contact, start: dt.date, end: dt.d
     small = members.join(size.where(F.col("_size") <= max_participants), "activity_id", "left_semi")
     active = small.groupBy("contact_id").agg(F.count(F.lit(1)).alias("_acts")).where(
         F.col("_acts") >= min_shared)
-    kept = small.join(active, "contact_id", "left_semi")
+    # ``active`` has one row per contact, so the inner join is the semi-join; salted for hot contacts.
+    kept = salted_join(small, active.select("contact_id"), "contact_id", "inner",
+                       spread_by=F.col("activity_id"), heavy_from=links)
     a = kept.select("activity_id", F.col("contact_id").alias("contact_a"))
     b = kept.select("activity_id", F.col("contact_id").alias("contact_b"))
     pairs = a.join(b, "activity_id").where(F.col("contact_a") < F.col("contact_b"))
@@ -176,8 +178,9 @@ def contact_last_activity(activity, links, contact, types: Iterable[int] = REPOR
     """Per contact and role: the latest qualifying activity time (all dates) and its largest id."""
     acts = filters.qualifying(activity, None, None, types)
     parts = P.participations(links, acts, contact)
-    timed = parts.join(
-        acts.select(F.col("id").alias("activity_id"), "activity_date_time"), "activity_id")
+    times = acts.select(F.col("id").alias("activity_id"), "activity_date_time")
+    timed = salted_join(parts, times, "activity_id", "inner", spread_by=F.col("contact_id"),
+                        heavy_from=links)
     latest = timed.groupBy("contact_id", "record_type_id").agg(
         F.max(F.struct("activity_date_time", "activity_id")).alias("m"))
     return latest.select("contact_id", "record_type_id",

@@ -98,7 +98,8 @@ def participantless_activities(
     ids = P.activity_ids(acts)
     resolved = P.participations(links, acts, contact).select("activity_id")
     lonely = ids.join(resolved, "activity_id", "left_anti")
-    linked = links.select("activity_id").join(ids, "activity_id", "left_semi").distinct()
+    # De-duplicated first, so a bulk activity is one row before the join.
+    linked = links.select("activity_id").distinct().join(ids, "activity_id", "left_semi")
     return lonely.join(linked.withColumn("has_links", F.lit(True)), "activity_id", "left").select(
         "activity_id", F.coalesce("has_links", F.lit(False)).alias("has_links"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from activity_analytics import REPORTED_TYPES
 from activity_analytics.functions.dates import ntz
 from activity_analytics.operators import filters, participants as P
+from activity_analytics.operators.skew import salted_join
 
 
 def report_daily_counts(activity: DataFrame, start: dt.date, end: dt.date,
@@ -56,7 +57,9 @@ def approx_daily_distinct_contacts(activity, links, contact, start: dt.date, end
         contact.select(F.col("id").alias("contact_id")), all_links=links,
     )
     count = F.count_distinct("contact_id") if rsd is None else F.approx_count_distinct("contact_id", rsd)
-    return parts.join(days, "activity_id").groupBy("day").agg(
+    dated = salted_join(parts, days, "activity_id", "inner", spread_by=F.col("contact_id"),
+                        heavy_from=links)
+    return dated.groupBy("day").agg(
         count.cast("double").alias("contacts_estimate"))
 
 

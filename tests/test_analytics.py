@@ -169,6 +169,20 @@ def test_salted_join_equals_plain_join_under_skew(spark):
             Counter(tuple(r) for r in plain.collect())
 
 
+@pytest.mark.parametrize("name", ["activity_report", "target_detail", "dangling_links",
+                                  "contact_co_participation", "contact_last_activity"])
+def test_salted_plans_match_sql_when_every_contact_is_heavy(spark, odd, monkeypatch, name):
+    from activity_analytics.operators import skew
+    from activity_analytics.plans import reference_sql
+    from activity_analytics.plans.reports import LIST_COLUMNS as LISTS
+
+    from .oracle import assert_same
+
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 0)
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, duck(odd), reference_sql(name), LISTS if name == "activity_report" else ())
+
+
 @pytest.mark.parametrize("start,end", [("2022011", "20220101"), ("2022-01-01", "20220101"),
                                         ("20221399", "20221399"), ("20220102", "20220101")])
 def test_bad_windows_are_rejected(start, end):
