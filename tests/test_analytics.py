@@ -216,3 +216,38 @@ def test_windowed_sql_binds_the_window(spark, odd):
           AND activity_date_time < CAST(:end_exclusive AS TIMESTAMP_NTZ)"""
     got = {r.id for r in jobs.windowed_sql(spark, odd, statement, "20230601", "20230601").collect()}
     assert got == {r.id for r in jobs.day_window_activities(spark, odd).collect()}
+
+
+def test_email_clusters_match_union_find_on_the_tables(spark, data_root):
+    import re
+
+    d = os.path.join(data_root, "sf0.1")
+    ids = {r.id for r in spark.read.parquet(f"{d}/contact.parquet").select("id").collect()}
+    parent: dict[int, int] = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner: dict[str, int] = {}
+    for r in spark.read.parquet(f"{d}/email.parquet").select("contact_id", "email").collect():
+        if r.contact_id not in ids or r.email is None:
+            continue
+        key = r.email.strip().lower()
+        if not re.fullmatch(r"[^@]+@[^@]+", key):
+            continue
+        if key in owner:
+            a, b = find(owner[key]), find(r.contact_id)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            owner[key] = r.contact_id
+            find(r.contact_id)
+    members: dict[int, list[int]] = defaultdict(list)
+    for c in parent:
+        members[find(c)].append(c)
+    want = {c: (min(m), len(m)) for m in members.values() if len(m) >= 2 for c in m}
+    got = {r.contact_id: (r.cluster_id, r.size) for r in jobs.contact_email_clusters(spark, d).collect()}
+    assert got == want and want
