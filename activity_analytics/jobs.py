@@ -386,6 +386,24 @@ def snapshot_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.snapshot_timestamp_parse(Tables(spark, data_dir).export_files)
 
 
+def exported_csv_validation(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                            end: str = DEFAULT_END) -> DataFrame:
+    """Export the window's report as CSV, then check every written file for a header and records."""
+    path = fresh_folder(spark, "report-csv-check")
+    exports.export_report_csv(activity_report(spark, data_dir, start, end), path)
+    return exports.export_file_validation(exports.csv_files_at(spark, path))
+
+
+def validate_csv_path(spark: SparkSession, path: str) -> DataFrame:
+    """Header and record checks for every CSV file under ``path``."""
+    return exports.export_file_validation(exports.csv_files_at(spark, path))
+
+
+def import_csv_path(spark: SparkSession, path: str, staging: str, quarantine: str) -> DataFrame:
+    """Load report-shaped CSV files under ``path`` into ``staging``, quarantining misfits."""
+    return exports.load_export_files(spark, exports.csv_files_at(spark, path), staging, quarantine)
+
+
 def export_file_import(spark: SparkSession, data_dir: str, staging: str | None = None,
                        quarantine: str | None = None) -> DataFrame:
     """Load report-shaped export records into a staging table, quarantining misfits."""

@@ -34,6 +34,20 @@ def roundtrip_csv(report: DataFrame, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, report.schema)
 
 
+def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files under ``path`` as upload rows (file_id, path, written_at, body), one per file.
+
+    Each file is read whole, so a quoted field may span lines; the id is a
+    hash of the file's path, stable across runs.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("body"),
+    )
+    return raw.select(F.xxhash64("path").alias("file_id"), "path", "written_at", "body")
+
+
 def _parsed(files: DataFrame) -> DataFrame:
     return files.select("file_id", "path", csv_records(F.col("body")).alias("records"))
 

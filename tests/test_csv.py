@@ -140,3 +140,21 @@ def test_export_file_import_loads_and_quarantines(spark, uploads):
     first = exports.load_export_files(spark, uploads, staging, staging + "-q").count()
     again = exports.load_export_files(spark, uploads, staging, staging + "-q").count()
     assert first == again == 2
+
+
+def test_exported_files_validate_and_import_back(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    checks = jobs.exported_csv_validation(spark, d).collect()
+    assert checks and all(r.header_present for r in checks)
+    assert sum(r.record_count for r in checks) >= jobs.activity_report(spark, d).count()
+    out = fresh_folder(spark, "t-csv-import")
+    jobs.activity_report_csv_export(spark, d, output=out)
+    loaded = jobs.import_csv_path(spark, out, out + "-staging", out + "-quarantine")
+    report = jobs.downstream_report(spark, d)
+    rejected = report.where(
+        F.col("Activity_Type_act").isNull() | F.col("Activity_Status_act").isNull()
+        | F.col("Activity_Date_act").isNull()
+        | (F.length("Subject_act") > 255) | (F.length("Source_Email_act") > 255)
+        | (F.length("Target_Email_act") > 255)
+        | (F.date_format("Activity_Date_act", "SSSSSS") != "000000"))
+    assert loaded.count() == report.count() - rejected.count()
