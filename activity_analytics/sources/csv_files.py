@@ -7,25 +7,21 @@ untrimmed.  NULL is an empty field.  Times are ``yyyy-MM-dd HH:mm:ss`` with a
 
 Spark's CSV writer rewrites line breaks inside values when given a CR LF
 separator, so records are formatted by column expressions and written with
-the text writer; each part file gets its own header record, so every file
-is a complete CSV file, and an empty result still writes a header.
+the text writer.  Each part file gets its own header record, so every file
+is a complete CSV file: the first row of every partition carries the header
+in front of its record.  That row is found in the JVM, because
+``monotonically_increasing_id`` starts each partition at ``index << 33``.
+An empty result still writes a header.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CRLF = "\r\n"
 
-# Ship the header helper to Python workers by value, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
@@ -59,26 +55,15 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def _with_header(header: str, large: bool):
-    def prepend(batches):
-        batches = iter(batches)
-        first = next(batches, None)
-        schema = first.schema if first is not None else pa.schema(
-            [pa.field("value", pa.large_string() if large else pa.string())])
-        yield pa.RecordBatch.from_arrays([pa.array([header], type=schema.field(0).type)], schema=schema)
-        if first is not None:
-            yield first
-            yield from batches
-    return prepend
-
-
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV text with a header to ``path``, replacing earlier content."""
     header = ",".join(quote_field(c) for c in df.columns)
-    large = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes", "false") == "true"
-    lines = csv_lines(df)
-    lines.mapInArrow(_with_header(header, large), "value string").write.mode("overwrite").option(
-        "lineSep", CRLF).text(path)
+    first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = F.col("value")
+    records = csv_lines(df).select(
+        F.when(first_in_partition, F.concat(F.lit(header + CRLF), line)).otherwise(line).alias("value"))
+    # One file per partition, so that every file starts with the header.
+    records.write.mode("overwrite").option("lineSep", CRLF).option("maxRecordsPerFile", 0).text(path)
     spark = df.sparkSession
     if spark.read.text(path).limit(1).count() == 0:
         # No partition was written (an empty plan): the file must still hold the header.
