@@ -91,7 +91,8 @@ def snapshot_timestamp_parse(files: DataFrame) -> DataFrame:
         compact_to_timestamp(second).alias("activity_date_time"))
 
 
-def _classified(files: DataFrame) -> DataFrame:
+def classified_records(files: DataFrame) -> DataFrame:
+    """Data records of report-shaped files in downstream form, with a rejection ``reason`` or NULL."""
     recs = _data_records(files)
     is9 = _is_header(F.col("header"), DOWNSTREAM_NAMES)
     is14 = _is_header(F.col("header"), REPORT_COLUMNS)
@@ -135,7 +136,7 @@ def _classified(files: DataFrame) -> DataFrame:
 
 def export_file_import(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the data records of report-shaped files into (loaded, quarantined)."""
-    rows = _classified(files)
+    rows = classified_records(files)
     loaded = rows.where(F.col("reason").isNull()).drop("reason")
     quarantined = rows.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason")
     return loaded, quarantined
@@ -146,9 +147,14 @@ def load_export_files(spark: SparkSession, files: DataFrame, staging: str, quara
 
     Returns the staging table as re-read, so a rerun replaces rather than adds.
     """
-    loaded, rejected = export_file_import(files)
-    loaded.write.mode("overwrite").parquet(staging)
-    rejected.write.mode("overwrite").parquet(quarantine)
+    # Parsed once and kept for both writes; a lost block is recomputed from the files.
+    rows = classified_records(files).persist()
+    try:
+        rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(staging)
+        rows.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason").write.mode(
+            "overwrite").parquet(quarantine)
+    finally:
+        rows.unpersist()
     return spark.read.schema(IMPORT_SCHEMA).parquet(staging)
 
 

@@ -9,6 +9,7 @@ replaces its own output, so every record is loaded once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from activity_analytics.plans import exports
@@ -30,12 +31,14 @@ def consume(files: DataFrame, store: str, checkpoint: str) -> None:
     root = store.rstrip("/")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        loaded, rejected = exports.export_file_import(batch)
         write_batch(exports.export_file_validation(batch), f"{root}/validation", batch_id)
-        write_batch(rejected, f"{root}/quarantine", batch_id)
-        write_batch(loaded, f"{root}/loaded", batch_id)
-        batch.unpersist()
+        rows = exports.classified_records(batch).persist()
+        try:
+            write_batch(rows.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason"),
+                        f"{root}/quarantine", batch_id)
+            write_batch(rows.where(F.col("reason").isNull()).drop("reason"), f"{root}/loaded", batch_id)
+        finally:
+            rows.unpersist()
 
     run_available(files.writeStream.foreachBatch(each), checkpoint)
 
