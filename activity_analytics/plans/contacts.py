@@ -108,9 +108,12 @@ def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataF
     """Connected components of contacts linked by an equal normalised email.
 
     Labels are propagated as minimum contact ids, alternating between email
-    keys and contacts, until no label changes.  Each round's labels are
-    checkpointed to the session's checkpoint folder so lineage stays short and
-    a lost executor only recomputes one round.
+    keys and contacts, and then shortened by pointer jumping (a contact takes
+    its label's label), so a chain of shared addresses converges in about
+    log2(length) rounds rather than one round per link.  Rounds stop when no
+    label changes.  Each round's labels are checkpointed to the session's
+    checkpoint folder so lineage stays short and a lost executor only
+    recomputes one round.
     """
     checkpoint_root(spark)
     edges = (
@@ -127,7 +130,10 @@ def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataF
         with_label = salted_join(edges, labels, "contact_id", "inner", spread_by=F.col("key"))
         key_label = with_label.groupBy("key").agg(F.min("label").alias("label"))
         spread = salted_join(edges, key_label, "key", "inner", spread_by=F.col("contact_id"))
-        new = spread.groupBy("contact_id").agg(F.min("label").alias("label")).checkpoint()
+        hooked = spread.groupBy("contact_id").agg(F.min("label").alias("label"))
+        parents = hooked.select(F.col("contact_id").alias("label"), F.col("label").alias("_grand"))
+        new = hooked.join(parents, "label", "left").select(
+            "contact_id", F.least("label", F.coalesce("_grand", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "contact_id").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

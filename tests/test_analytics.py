@@ -251,3 +251,14 @@ def test_email_clusters_match_union_find_on_the_tables(spark, data_root):
     want = {c: (min(m), len(m)) for m in members.values() if len(m) >= 2 for c in m}
     got = {r.contact_id: (r.cluster_id, r.size) for r in jobs.contact_email_clusters(spark, d).collect()}
     assert got == want and want
+
+
+def test_email_clusters_follow_a_long_chain(spark):
+    # Made-up chain for the test: contact i shares one address with contact i + 1.
+    n = 40
+    contact = spark.createDataFrame([(i,) for i in range(1, n + 1)], "id bigint")
+    rows = [(i, f"k{i}@chain.test") for i in range(1, n)] + [(i + 1, f"k{i}@chain.test") for i in range(1, n)]
+    email = spark.createDataFrame(rows, "contact_id bigint, email string")
+    got = {r.contact_id: (r.cluster_id, r.size) for r in
+           contacts.contact_email_clusters(spark, contact, email, max_rounds=12).collect()}
+    assert got == {i: (1, n) for i in range(1, n + 1)}
