@@ -82,7 +82,10 @@ def contact_co_participation(activity, links, contact, start: dt.date, end: dt.d
         .select("activity_id", "contact_id").distinct()
     )
     size = members.groupBy("activity_id").agg(F.count(F.lit(1)).alias("_size"))
-    small = members.join(size.where(F.col("_size") <= max_participants), "activity_id", "left_semi")
+    small_ids = size.where(F.col("_size") <= max_participants).select("activity_id")
+    # Salted, so a bulk activity's members are spread over tasks before it is dropped.
+    small = salted_join(members, small_ids, "activity_id", "inner", spread_by=F.col("contact_id"),
+                        heavy_from=links)
     active = small.groupBy("contact_id").agg(F.count(F.lit(1)).alias("_acts")).where(
         F.col("_acts") >= min_shared)
     # ``active`` has one row per contact, so the inner join is the semi-join; salted for hot contacts.
