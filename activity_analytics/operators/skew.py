@@ -3,9 +3,11 @@
 A single contact (an organisation that files most activities) can hold a large
 share of all participant links.  A plain shuffle join would send every one of
 those links to one task.  ``salted_join`` spreads each heavy key's rows over
-``salts`` tasks by a deterministic salt, and replicates only the heavy keys'
-rows of the small side.  Light keys are not replicated, so the small side
-grows by at most ``salts`` rows per heavy key.
+as many salts as it has millions of rows (``ROWS_PER_SALT``), by a
+deterministic salt, and replicates only the heavy keys' rows of the small
+side that many times.  A task therefore receives about a million rows of a
+heavy key however large the key grows, and the small side grows by at most
+one row per million rows of the large side.
 
 The heavy-key set is bounded: a key is heavy when it holds at least
 ``fraction`` of the counted rows, so there are at most ``1 / fraction`` of
@@ -29,15 +31,15 @@ HEAVY_FRACTION = 1e-4
 MIN_HEAVY_ROWS = 100_000
 """A key is heavy only with at least this many rows as well; smaller groups fit any task."""
 
-SALTS = 32
-"""Number of tasks a heavy key's rows are spread over."""
+ROWS_PER_SALT = 1_000_000
+"""Rows of a heavy key that one salt (and so one task) receives, roughly."""
 
 _heavy_memo: dict[tuple, list] = {}
 
 
-def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> list:
-    """Values of ``key`` holding at least ``fraction`` of the rows of ``df``
-    (and at least ``MIN_HEAVY_ROWS`` rows).
+def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> list[tuple]:
+    """``(value, rows)`` of the keys holding at least ``fraction`` of the rows of
+    ``df`` (and at least ``MIN_HEAVY_ROWS`` rows).
 
     At most ``1 / fraction`` values by construction; remembered per plan.
     """
@@ -49,9 +51,9 @@ def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> lis
         rows = (
             column.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") >= F.lit(floor))
-            .select(key).collect()
+            .collect()
         )
-        _heavy_memo[memo] = sorted(r[0] for r in rows)
+        _heavy_memo[memo] = sorted((r[0], r[1]) for r in rows)
     return _heavy_memo[memo]
 
 
@@ -62,7 +64,6 @@ def salted_join(
     how: str = "inner",
     spread_by: Column | None = None,
     fraction: float = HEAVY_FRACTION,
-    salts: int = SALTS,
     heavy_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``key``, splitting heavy keys over tasks.
@@ -81,15 +82,13 @@ def salted_join(
     if not heavy:
         return large.join(small, key, how)
     schema = T.StructType([
-        T.StructField(key, source.schema[key].dataType), T.StructField("_heavy", T.BooleanType())])
-    flags = F.broadcast(large.sparkSession.createDataFrame([(k, True) for k in heavy], schema))
-    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
+        T.StructField(key, source.schema[key].dataType), T.StructField("_salts", T.IntegerType())])
+    per_key = [(k, max(2, -(-rows // ROWS_PER_SALT))) for k, rows in heavy]
+    flags = F.broadcast(large.sparkSession.createDataFrame(per_key, schema))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
     spread = spread_by if spread_by is not None else F.col(key)
     large_salted = large.join(flags, key, "left").withColumn(
-        "_salt", F.when(is_heavy, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
-    ).drop("_heavy")
+        "_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
     small_salted = small.join(flags, key, "left").withColumn(
-        "_salt",
-        F.explode(F.when(is_heavy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_heavy")
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return large_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

@@ -156,7 +156,12 @@ def test_report_store_diff_counts_copies(spark, odd):
     assert got == want
 
 
-def test_salted_join_equals_plain_join_under_skew(spark):
+@pytest.mark.parametrize("rows_per_salt", [1_000_000, 10])
+def test_salted_join_equals_plain_join_under_skew(spark, monkeypatch, rows_per_salt):
+    from activity_analytics.operators import skew
+
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
     # Made-up links where contact 1 holds most rows.
     links = spark.range(0, 5000).select(
         F.col("id").alias("activity_id"),
