@@ -72,7 +72,7 @@ def approx_busiest_contacts(activity, links, start: dt.date, end: dt.date, min_s
     """
     acts = filters.qualifying(activity, start, end, types)
     counted = P.links_of(links, acts).groupBy("contact_id").agg(F.count(F.lit(1)).alias("n"))
-    total = P.links_of(links, acts).agg(F.count(F.lit(1))).scalar()
+    total = counted.agg(F.sum("n")).scalar()
     shares = counted.select("contact_id", (F.col("n") / total).cast("double").alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= min_share)
 

@@ -33,7 +33,9 @@ from activity_analytics.streaming.batches import run_available
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(F.col("modified_date").desc_nulls_last())
+    # A hash of the whole row breaks ties, so a recomputed task picks the same row.
+    order = Window.partitionBy("id").orderBy(
+        F.col("modified_date").desc_nulls_last(), F.xxhash64(*rows.columns).desc())
     return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
 
 
