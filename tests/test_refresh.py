@@ -115,3 +115,19 @@ def test_snapshot_counts_and_rejects_wrong_types(spark, odd):
     tables["contact"] = tables["contact"].withColumn("id", F.col("id").cast("string"))
     with pytest.raises(TypeError):
         refresh.source_snapshot(spark, tables, root, dt.date(2025, 1, 1))
+
+
+def test_backfill_rebuilds_only_stale_days(spark, odd):
+    root = fresh_folder(spark, "t-rebuild")
+    first = _bag(jobs.report_daily_backfill(spark, odd, "20230101", "20241231", root=root, chunk_days=92))
+    stale = {r.report_date for r in jobs.stale_report_days(
+        spark, odd, "20240601000000", "20230101", "20241231").collect()}
+    again = jobs.report_daily_backfill(spark, odd, "20230101", "20241231", root=root, chunk_days=92,
+                                       rebuild_since="20240601000000")
+    assert _bag(again) == first
+    progress = spark.read.parquet(f"{root}/_progress")
+    # Chunks holding a stale day were redone and recorded again; the others were skipped.
+    redone = {r.day for r in progress.groupBy("day").count().where("count > 1").collect()}
+    start, days = dt.date(2023, 1, 1), (dt.date(2024, 12, 31) - dt.date(2023, 1, 1)).days + 1
+    chunks = [{start + dt.timedelta(days=i) for i in range(c, min(c + 92, days))} for c in range(0, days, 92)]
+    assert redone == set().union(*[c for c in chunks if c & stale])
