@@ -17,13 +17,13 @@ pe AS (
   WHERE e.is_primary = 1 AND e.email IS NOT NULL
 )
 SELECT
-  (SELECT string_agg(DISTINCT sort_name, chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 1) AS civicrm_contact_contact_assignee,
-  (SELECT string_agg(DISTINCT sort_name, chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 3) AS civicrm_contact_contact_target,
-  (SELECT string_agg(DISTINCT CAST(contact_id AS VARCHAR), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 2) AS civicrm_contact_contact_source_id,
-  (SELECT string_agg(DISTINCT CAST(contact_id AS VARCHAR), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 1) AS civicrm_contact_contact_assignee_id,
-  (SELECT string_agg(DISTINCT CAST(contact_id AS VARCHAR), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 3) AS civicrm_contact_contact_target_id,
-  (SELECT string_agg(DISTINCT email, chr(10) || chr(10) || ';') FROM pe WHERE pe.activity_id = q.id AND pe.record_type_id = 2) AS civicrm_email_contact_source_email,
-  (SELECT string_agg(DISTINCT email, chr(10) || chr(10) || ';') FROM pe WHERE pe.activity_id = q.id AND pe.record_type_id = 3) AS civicrm_email_contact_target_email,
+  (SELECT array_to_string(list_sort(list(DISTINCT sort_name) FILTER (WHERE sort_name IS NOT NULL)), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 1) AS civicrm_contact_contact_assignee,
+  (SELECT array_to_string(list_sort(list(DISTINCT sort_name) FILTER (WHERE sort_name IS NOT NULL)), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 3) AS civicrm_contact_contact_target,
+  (SELECT array_to_string(list_sort(list(DISTINCT contact_id) FILTER (WHERE contact_id IS NOT NULL)), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 2) AS civicrm_contact_contact_source_id,
+  (SELECT array_to_string(list_sort(list(DISTINCT contact_id) FILTER (WHERE contact_id IS NOT NULL)), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 1) AS civicrm_contact_contact_assignee_id,
+  (SELECT array_to_string(list_sort(list(DISTINCT contact_id) FILTER (WHERE contact_id IS NOT NULL)), chr(10) || chr(10) || ';') FROM p WHERE p.activity_id = q.id AND p.record_type_id = 3) AS civicrm_contact_contact_target_id,
+  (SELECT array_to_string(list_sort(list(DISTINCT email) FILTER (WHERE email IS NOT NULL)), chr(10) || chr(10) || ';') FROM pe WHERE pe.activity_id = q.id AND pe.record_type_id = 2) AS civicrm_email_contact_source_email,
+  (SELECT array_to_string(list_sort(list(DISTINCT email) FILTER (WHERE email IS NOT NULL)), chr(10) || chr(10) || ';') FROM pe WHERE pe.activity_id = q.id AND pe.record_type_id = 3) AS civicrm_email_contact_target_email,
   q.id AS civicrm_activity_id,
   q.source_record_id AS civicrm_activity_source_record_id,
   q.activity_type_id AS civicrm_activity_activity_type_id,

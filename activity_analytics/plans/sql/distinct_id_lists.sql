@@ -16,5 +16,5 @@ pe AS (
   FROM p JOIN email e ON e.contact_id = p.contact_id
   WHERE e.is_primary = 1 AND e.email IS NOT NULL
 )
-SELECT activity_id, record_type_id, string_agg(CAST(contact_id AS VARCHAR), chr(10) || chr(10) || ';') AS contact_ids
+SELECT activity_id, record_type_id, array_to_string(list_sort(list(contact_id)), chr(10) || chr(10) || ';') AS contact_ids
 FROM p GROUP BY activity_id, record_type_id
