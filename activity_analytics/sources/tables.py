@@ -66,6 +66,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     neither equal nor a lossless widening raises ``TypeError``.
     """
     declared = SCHEMAS[name]
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in declared.fields]:
+        return df
     actual = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:

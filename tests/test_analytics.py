@@ -267,3 +267,12 @@ def test_email_clusters_follow_a_long_chain(spark):
     got = {r.contact_id: (r.cluster_id, r.size) for r in
            contacts.contact_email_clusters(spark, contact, email, max_rounds=12).collect()}
     assert got == {i: (1, n) for i in range(1, n + 1)}
+
+
+def test_smoke_check_fails_the_job_on_an_empty_day(spark, odd):
+    from activity_analytics.plans.quality import CheckFailed
+
+    with pytest.raises(CheckFailed, match="source_smoke"):
+        jobs.run_source_smoke_check(spark, odd, day="20000101")
+    row = jobs.source_smoke_check(spark, odd, day="20000101").first()
+    assert (row.check, row.passed, row.observed) == ("source_smoke", False, 0)
