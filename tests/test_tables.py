@@ -30,3 +30,16 @@ def test_wrong_or_missing_columns_are_rejected(spark):
     missing = spark.createDataFrame([(1,)], "activity_id bigint")
     with pytest.raises(TypeError, match="contact_id"):
         conform(missing, "activity_contact")
+
+
+def test_bad_arguments_are_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from activity_analytics.operators.skew import salted_join
+    from activity_analytics.plans.reports import report_page
+
+    df = spark.createDataFrame([(1,)], "civicrm_activity_id bigint")
+    with pytest.raises(ValueError):
+        report_page(df, F.lit(1), offset=-1)
+    with pytest.raises(ValueError):
+        salted_join(df, df, "civicrm_activity_id", "full")
