@@ -26,6 +26,7 @@ from activity_analytics.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 50
 ANCHOR = 16
+BLOCKS_PER_SHARD = 2
 
 
 class Passages:
@@ -64,15 +65,15 @@ class Passages:
         ids = self.block.doc_ids[self.owner]
         return ordered[new], ids[order[new]], ids[last]
 
-    def shared(self, flags: np.ndarray, shards: int) -> tuple[list[dict[bytes, int]], np.ndarray]:
+    def shared(self, flags: np.ndarray, shards: int) -> tuple[dict[int, dict[bytes, int]], np.ndarray]:
         """Per shard, the distinct passages at shared anchors with their first document; and those passages' numbers."""
         found = np.flatnonzero(flags[np.searchsorted(self.keys()[0], self.anchor)]) if len(flags) else self.start[:0]
-        contents: list[dict[bytes, int]] = [{} for _ in range(shards)]
+        contents: dict[int, dict[bytes, int]] = {}
         shard = ((self.anchor[found] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).tolist()
         begins, ends = self.start[found].tolist(), (self.start + self.places + self.length - 1)[found].tolist()
         for s, begin, end, owner in zip(shard, begins, ends, self.owner[found].tolist()):
-            contents[s].setdefault(self.data[begin:end], owner)
-        return contents, found
+            contents.setdefault(s, {}).setdefault(self.data[begin:end], owner)
+        return dict(sorted(contents.items())), found
 
 
 def first_holders(contents: dict[bytes, int], length: int) -> np.ndarray:
@@ -96,21 +97,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     nothing.  ``kept`` is binary, as a cut may fall inside a character.
     doc_id must be unique.
     """
-    shards = shuffle_partitions(docs.sparkSession)
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Passages]]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             yield row, Passages(unpack(row["doc_ids"], row["sizes"], row["data"]), length)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, passages in rows(batches):
-            for shard, contents in enumerate(passages.shared(read_flags(row["flags"]), shards)[0]):
-                if contents:
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": pa.array([shard], pa.int32()), "block": pa.array([row["block"]], pa.int64()),
-                        "sizes": pa.array([[len(c) for c in contents]], pa.list_(pa.int32())),
-                        "first": pa.array([passages.block.doc_ids[list(contents.values())]], pa.list_(pa.int64())),
-                        "data": pa.array([b"".join(contents)], pa.binary())})
+            contents = passages.shared(read_flags(row["flags"]), shards)[0]
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(list(contents), pa.int32()), "block": pa.array([row["block"]] * len(contents), pa.int64()),
+                "sizes": pa.array([[len(c) for c in part] for part in contents.values()], pa.list_(pa.int32())),
+                "first": pa.array([passages.block.doc_ids[list(part.values())] for part in contents.values()],
+                                  pa.list_(pa.int64())),
+                "data": pa.array([b"".join(part) for part in contents.values()], pa.binary())})
 
     def judge(sent: pd.DataFrame) -> pd.DataFrame:
         contents: dict[bytes, int] = {}
@@ -134,7 +133,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             contents, found = passages.shared(read_flags(row["flags"]), shards)
             repeated = read_flags(row["repeats"])
             of, at = {}, 0
-            for content, owner in (item for shard in contents for item in shard.items()):
+            for content, owner in (item for part in contents.values() for item in part.items()):
                 of[content] = (owner, at)
                 at += len(content) - length + 1
             edge = np.zeros(len(passages.data) + 1, dtype=np.int64)
@@ -155,6 +154,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 "kept": pa.array([d[~p].tobytes() for d, p in zip(np.split(data, ends[:-1]), parts)], pa.binary())})
 
     blocks = text_blocks(docs)
+    # A suffix array takes about a hundred times its text, so a shard gets the passages of a few blocks' worth of text.
+    shards = max(shuffle_partitions(docs.sparkSession), blocks.count() // BLOCKS_PER_SHARD)
     shared = judge_keys(blocks, lambda block: Passages(block, length).keys(),
                         lambda first, last, least, most: least < most)
     blocks = saved(blocks.join(shared, "block", "left"), "blocks-with-anchors")
