@@ -51,7 +51,7 @@ class Passages:
         new = np.ones(places, dtype=bool)
         new[1:] = (least[1:places] != least[:places - 1]) | (owner[1:places] != owner[:places - 1]) | ~inside[:-1]
         self.start = np.flatnonzero(new & inside)
-        self.anchor = least[:places][self.start]
+        self.anchor = mix(least[:places][self.start])  # least values crowd near zero; shards are ranges of hashes
         breaks = np.append(np.flatnonzero(new | ~inside), places)
         self.places = breaks[np.searchsorted(breaks, self.start, side="right")] - self.start
         self.owner = owner[self.start]
