@@ -2,17 +2,15 @@
 
 The benchmark's word windows are hashed into a small table that is broadcast
 while its measured size allows it.  Every window of every document is looked
-up there.  Hits are then confirmed word by word against the document.
+up there, and a second, independent hash verifies each hit.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.native_words import plain_words, shingle_hashes
+from activity_analytics.llm.native_words import plain_words, shingle_starts
 from activity_analytics.llm.storage import saved
 
 WINDOW = 10
@@ -32,8 +30,24 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return pieces.groupBy("words").agg(F.collect_set("item_id").alias("items")).withColumn("size", F.size("words"))
 
 
+def window_keys(words: Column, sizes: list[int], with_start: bool = False) -> Column:
+    """The keys (size and two independent 64-bit hashes) of all windows of the given sizes.
+
+    Equal keys stand for equal words; for a chance match of different ones 2 ** 64 windows would have to be compared.
+    """
+    def key(start: Column, size: int) -> Column:
+        run = [F.get(words, start + j) for j in range(size)]
+        value = F.struct(F.lit(size).alias("size"), F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(1), *run).alias("b"))
+        return F.struct(start.alias("start"), value.alias("key")) if with_start else value
+
+    def keys(size: int) -> Column:
+        return F.transform(shingle_starts(words, size), lambda start: key(start, size))
+
+    return F.concat(*map(keys, sizes or [WINDOW]))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, hit_starts.
+    """Per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window,
     ``n_items`` the items with such a window.  Null and empty texts have no
@@ -41,35 +55,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     sizes = sorted(r.size for r in windows.select("size").distinct().collect())  # at most ``window`` numbers
-    windows = windows.withColumn("key", F.expr(
-        "CASE size " + " ".join(f"WHEN {n} THEN xxhash64({', '.join(f'words[{i}]' for i in range(n))})" for n in sizes)
-        + " END") if sizes else F.lit(0).cast("long"))
-    keys = windows.select("key", "size").distinct()
+    wanted = windows.select("items", "size", F.explode(window_keys(F.col("words"), sizes)).alias("key")).where(
+        "size = key.size").select("key", "items")
     if windows.count() <= BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
+        wanted = F.broadcast(wanted)
 
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    found = reduce(DataFrame.union, [
-        words.select("doc_id", F.lit(n).alias("size"), F.posexplode(shingle_hashes(F.col("words"), n)).alias("start", "key"))
-        for n in sizes or [window]])
-    found = found.join(keys, ["key", "size"], "left_semi").join(windows, ["key", "size"])
-    hits = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "words", "items")).alias("hits"))
-    hits = saved(hits, "benchmark-hits")
-
-    judged = words.join(hits, "doc_id", "left").select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.filter(F.coalesce("hits", F.array()), lambda h: F.slice(F.col("words"), h["start"] + 1, h["size"]) == h["words"])
-        .alias("hits"))
-    covered = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda h: F.sequence(h["start"], h["start"] + h["size"] - 1))))
-    items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"]))),
-                                     lambda i: i.cast("string")))
-    return judged.select(
-        "doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), items.alias("items"), F.array_distinct(
-            F.transform("hits", lambda h: h["start"])).alias("hit_starts")).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"), "hit_starts")
+    hits = words.select("doc_id", F.explode(window_keys(F.col("words"), sizes, with_start=True)).alias("found")).select(
+        "doc_id", "found.start", "found.key").join(wanted, "key")
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("key.size") - 1))))
+    items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string")))
+    found = hits.groupBy("doc_id").agg(covered.alias("hit_words"), items.alias("items"))
+    none = F.array().cast("array<string>")
+    return words.select("doc_id", F.size("words").cast("long").alias("n_words")).join(found, "doc_id", "left").select(
+        "doc_id", "n_words", F.size(F.coalesce("hit_words", F.array().cast("array<int>"))).cast("long").alias("n_hit"),
+        F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.coalesce("items", none), ",").cast("binary"), 256).alias("items_sha256"),
+        F.col("hit_words").isNotNull().alias("contaminated"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
