@@ -78,7 +78,7 @@ def compact_to_timestamp(text: Column) -> Column:
     Only exactly 14 digits forming a real time parse; anything else is NULL.
     """
     return F.when(
-        text.rlike(r"^[0-9]{14}$"),
+        text.rlike(r"\A[0-9]{14}\z"),
         _make_ntz(_field(text, 1, 4), _field(text, 5, 2), _field(text, 7, 2),
                   _field(text, 9, 2), _field(text, 11, 2), _field(text, 13, 2)),
     )
@@ -87,7 +87,7 @@ def compact_to_timestamp(text: Column) -> Column:
 def dashed_to_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into a zone-less time, NULL unless valid."""
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         _make_ntz(_field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2),
                   _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)),
     )

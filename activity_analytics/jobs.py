@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends
+from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends, versions
 from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
@@ -91,6 +91,30 @@ def windowed_sql(spark: SparkSession, data_dir: str, statement: str, start: str
     return custom_sql.windowed_sql(spark, data_dir, statement, lo, hi)
 
 
+def windowed_custom_query(
+    spark: SparkSession, data_dir: str, statement: str = custom_sql.TARGET_DETAIL_SQL,
+    windows=(("20220101000000", "20220101235959"), ("20230601000000", "20230601235959"),
+             ("20240101000000", "20241231235959")),
+) -> DataFrame:
+    """Run ``statement`` for each window of two compact times and check that it returns rows.
+
+    ``custom_sql.timed_sql`` returns a window's rows themselves.
+    """
+    return custom_sql.window_checks(spark, data_dir, statement, [tuple(map(parse_compact, w)) for w in windows])
+
+
+def report_partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built report days against the newest edit of their activities, to schedule rebuilds."""
+    t = Tables(spark, data_dir)
+    return versions.report_partition_freshness(t.activity, t.report_build)
+
+
+def report_diff_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between the two stored versions of the report, per activity."""
+    return versions.report_diff_by_activity(
+        spark.read.parquet(f"{data_dir}/report_old.parquet"), spark.read.parquet(f"{data_dir}/report_new.parquet"))
+
+
 # ---------------------------------------------------------------- selections
 
 
@@ -391,12 +415,12 @@ def exported_csv_validation(spark: SparkSession, data_dir: str, start: str = DEF
     """Export the window's report as CSV, then check every written file for a header and records."""
     path = fresh_folder(spark, "report-csv-check")
     exports.export_report_csv(activity_report(spark, data_dir, start, end), path)
-    return exports.export_file_validation(exports.csv_files_at(spark, path))
+    return exports.csv_file_checks(spark, path)
 
 
 def validate_csv_path(spark: SparkSession, path: str) -> DataFrame:
     """Header and record checks for every CSV file under ``path``."""
-    return exports.export_file_validation(exports.csv_files_at(spark, path))
+    return exports.csv_file_checks(spark, path)
 
 
 def import_csv_path(spark: SparkSession, path: str, staging: str, quarantine: str) -> DataFrame:
@@ -465,8 +489,8 @@ def report_daily_backfill(spark: SparkSession, data_dir: str, first: str = LONG_
                           chunk_days: int = 366, rebuild_since: str | None = None) -> DataFrame:
     """The report written per activity day over a long range, resumable after a stop.
 
-    With ``rebuild_since`` (compact time), days holding activities modified
-    since then are rebuilt even if already done.
+    With ``rebuild_since`` (compact time), the days that hold activities
+    modified since then, held them before or hold ones deleted since are rebuilt.
     """
     lo, hi = day_window(first, last)
     inputs = _report_inputs(spark, data_dir)
@@ -474,7 +498,12 @@ def report_daily_backfill(spark: SparkSession, data_dir: str, first: str = LONG_
     if rebuild_since:
         stale = trends.stale_report_days(inputs[0], parse_compact(rebuild_since), lo, hi)
         # At most one row per day of the range.
-        rebuild = {r["report_date"] for r in stale.select("report_date").collect()}
+        days = stale.select("report_date")
+        if root:
+            schema = reports.activity_report(*inputs, lo, lo).schema
+            stored = refresh.stored_report(spark, root, schema)
+            days = days.union(refresh.outdated_days(stored, inputs[0], parse_compact(rebuild_since)))
+        rebuild = {r["report_date"] for r in days.distinct().collect()}
     return refresh.daily_backfill(
         spark, lambda a, b: reports.activity_report(*inputs, a, b),
         root or fresh_folder(spark, "backfill"), lo, hi, chunk_days, rebuild)

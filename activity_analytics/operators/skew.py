@@ -2,21 +2,13 @@
 
 A single contact (an organisation that files most activities) can hold a large
 share of all participant links.  A plain shuffle join would send every one of
-those links to one task.  ``salted_join`` spreads each heavy key's rows over
-as many salts as it has millions of rows (``ROWS_PER_SALT``), by a
-deterministic salt, and replicates only the heavy keys' rows of the small
-side that many times.  A task therefore receives about a million rows of a
-heavy key however large the key grows, and the small side grows by at most
-one row per million rows of the large side.
+those links to one task.  ``salted_join`` spreads a key's rows over one salt for each
+``ROWS_PER_SALT`` of them, by a hash of another column, and repeats the key's
+rows of the small side as often.  The plan is the same at every size.
 
-The heavy-key set is bounded: a key is heavy when it holds at least
-``fraction`` of the counted rows, so there are at most ``1 / fraction`` of
-them (10,000 by default).  That bound is what makes it safe to bring the set
-to the driver and ship it back as a small local relation that is broadcast.  It is counted
-once per table and session with one map-side-combined aggregation of a
-single column.  The salt is a hash of a column of the row, not a random
-number, so a task recomputed after an executor loss routes every row as
-before.
+Rows per key are estimated from a fixed share of the rows, chosen by their
+hash.  The estimate only sets the number of salts.  At most one key per
+``ROWS_PER_SALT`` rows needs more than one.
 """
 
 from __future__ import annotations
@@ -25,36 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HEAVY_FRACTION = 1e-4
-"""A key is heavy when it holds at least this share of the rows (so at most 10,000 keys)."""
-
-MIN_HEAVY_ROWS = 100_000
-"""A key is heavy only with at least this many rows as well; smaller groups fit any task."""
-
 ROWS_PER_SALT = 1_000_000
-"""Rows of a heavy key that one salt (and so one task) receives, roughly."""
+"""Rows of a key that one salt (and so one task) receives, roughly."""
 
-_heavy_memo: dict[tuple, list] = {}
+SAMPLED_ONE_IN = 256
+"""One in so many rows is counted to estimate the rows of each key."""
 
+_salts_memo: dict[tuple, list] = {}
 
-def heavy_keys(df: DataFrame, key: str, fraction: float = HEAVY_FRACTION) -> list[tuple]:
-    """``(value, rows)`` of the keys holding at least ``fraction`` of the rows of
-    ``df`` (and at least ``MIN_HEAVY_ROWS`` rows).
 
-    At most ``1 / fraction`` values by construction; remembered per plan.
-    """
-    memo = (df.semanticHash(), key, fraction, MIN_HEAVY_ROWS)
-    if memo not in _heavy_memo:
-        column = df.select(key).where(F.col(key).isNotNull())
-        total = column.count()
-        floor = max(total * fraction, MIN_HEAVY_ROWS)
-        rows = (
-            column.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= F.lit(floor))
-            .collect()
-        )
-        _heavy_memo[memo] = sorted((r[0], r[1]) for r in rows)
-    return _heavy_memo[memo]
+def key_salts(df: DataFrame, key: str) -> list[tuple]:
+    """``(value, salts)`` of the keys expected to hold more than ``ROWS_PER_SALT`` rows; remembered per plan."""
+    memo = (df.semanticHash(), key, ROWS_PER_SALT, SAMPLED_ONE_IN)
+    if memo not in _salts_memo:
+        counted = df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(*df.columns), F.lit(SAMPLED_ONE_IN)) == 0))
+        salts = F.ceil(F.count(F.lit(1)) * SAMPLED_ONE_IN / ROWS_PER_SALT)
+        _salts_memo[memo] = sorted(map(tuple, counted.groupBy(key).agg(salts.cast("int").alias("n")).where("n > 1").collect()))
+    return _salts_memo[memo]
 
 
 def salted_join(
@@ -63,7 +42,6 @@ def salted_join(
     key: str,
     how: str = "inner",
     spread_by: Column | None = None,
-    fraction: float = HEAVY_FRACTION,
     heavy_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``key``, splitting heavy keys over tasks.
@@ -77,14 +55,10 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    source = heavy_from if heavy_from is not None else large
-    heavy = heavy_keys(source, key, fraction)
-    if not heavy:
-        return large.join(small, key, how)
     schema = T.StructType([
-        T.StructField(key, source.schema[key].dataType), T.StructField("_salts", T.IntegerType())])
-    per_key = [(k, max(2, -(-rows // ROWS_PER_SALT))) for k, rows in heavy]
-    flags = F.broadcast(large.sparkSession.createDataFrame(per_key, schema))
+        T.StructField(key, large.schema[key].dataType), T.StructField("_salts", T.IntegerType())])
+    flags = F.broadcast(large.sparkSession.createDataFrame(
+        key_salts(heavy_from if heavy_from is not None else large, key), schema))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     spread = spread_by if spread_by is not None else F.col(key)
     large_salted = large.join(flags, key, "left").withColumn(

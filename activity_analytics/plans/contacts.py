@@ -106,8 +106,7 @@ def _email_key():
     return F.when(valid, trimmed)
 
 
-def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataFrame,
-                           max_rounds: int = 100) -> DataFrame:
+def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataFrame) -> DataFrame:
     """Connected components of contacts linked by an equal normalised email.
 
     Labels are propagated as minimum contact ids, alternating between email
@@ -129,23 +128,20 @@ def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataF
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     edges = edges.join(shared, "key", "left_semi").checkpoint()
     labels = edges.select("contact_id").distinct().withColumn("label", F.col("contact_id")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:  # labels only fall, so this ends
         with_label = salted_join(edges, labels, "contact_id", "inner", spread_by=F.col("key"))
         key_label = with_label.groupBy("key").agg(F.min("label").alias("label"))
         spread = salted_join(edges, key_label, "key", "inner", spread_by=F.col("contact_id"))
         hooked = spread.groupBy("contact_id").agg(F.min("label").alias("label"))
         parents = hooked.select(F.col("contact_id").alias("label"), F.col("label").alias("_grand"))
-        new = hooked.join(parents, "label", "left").select(
+        new = salted_join(hooked, parents, "label", "left", spread_by=F.col("contact_id")).select(
             "contact_id", F.least("label", F.coalesce("_grand", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "contact_id").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"email clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
+    return salted_join(labels, sizes, "label", spread_by=F.col("contact_id")).select(
         "contact_id", F.col("label").alias("cluster_id"), "size").where(F.col("size") >= 2)
 
 

@@ -34,6 +34,23 @@ def roundtrip_csv(report: DataFrame, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, report.schema)
 
 
+def csv_file_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Header and record checks for each CSV file under ``path``, of any size.
+
+    Files are listed apart from their records, as a scan skips empty ones; those fail too.
+    """
+    names = spark.read.text(path).inputFiles()
+    files = spark.createDataFrame([(name,) for name in names], "path string")
+    records = (spark.read.schema("first_field string").option("multiLine", True).option("escape", '"').csv(path)
+               .groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("records")))
+    n = F.coalesce("records", F.lit(0))
+    # Both listings write a path as a URI, one of them with an empty authority.
+    key = F.regexp_replace("path", "^file:/+", "file:/")
+    return files.withColumn("path", key).join(records.withColumn("path", key), "path", "left").select(
+        F.xxhash64("path").alias("file_id"), "path", (n > 0).alias("header_present"),
+        F.greatest(n - 1, F.lit(0)).cast("bigint").alias("record_count"), (n > 1).alias("passed"))
+
+
 def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
     """CSV files under ``path`` as upload rows (file_id, path, written_at, body), one per file.
 
@@ -68,10 +85,10 @@ def _data_records(files: DataFrame) -> DataFrame:
     parsed = _parsed(files).where(F.size("records") > 0)
     first = F.get(F.col("records"), 0)
     header = F.concat(
-        F.array(F.regexp_replace(F.get(first, 0), "^" + BOM, "")), F.slice(first, 2, 1 << 20))
+        F.array(F.regexp_replace(F.get(first, 0), "^" + BOM, "")), F.slice(first, F.lit(2), F.size(first)))
     with_header = parsed.select(
         "file_id", first.alias("raw_header"), header.alias("header"),
-        F.posexplode(F.slice("records", 2, 1 << 30)).alias("pos", "fields"))
+        F.posexplode(F.slice("records", F.lit(2), F.size("records"))).alias("pos", "fields"))
     return with_header.select(
         "file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "fields",
         "raw_header", "header")
@@ -87,7 +104,7 @@ def snapshot_timestamp_parse(files: DataFrame) -> DataFrame:
     first, second = F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)
     return recs.where(F.size("fields") > 0).select(
         "file_id", "record_no",
-        F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint")).alias("activity_id"),
+        F.when(first.rlike(r"\A-?[0-9]+\z"), first.try_cast("bigint")).alias("activity_id"),
         compact_to_timestamp(second).alias("activity_date_time"))
 
 
@@ -110,7 +127,7 @@ def classified_records(files: DataFrame) -> DataFrame:
     typ, status, date = vals["Activity_Type_act"], vals["Activity_Status_act"], vals["Activity_Date_act"]
 
     def as_int(c: Column) -> Column:
-        return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+        return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("int"))
 
     def too_long(c: Column) -> Column:
         return F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))

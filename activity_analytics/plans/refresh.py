@@ -11,10 +11,11 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activity_analytics.functions.dates import ntz
 from activity_analytics.plans.reports import DOWNSTREAM_NAMES
 from activity_analytics.sources.tables import SCHEMAS, SOURCE_TABLES
 from activity_analytics.sources.monthly import MonthlyTable
@@ -74,19 +75,23 @@ def sync(spark: SparkSession, extract: DataFrame, target: VersionedTable, start:
         rows = current.count() if current is not None else 0
         return _summary(spark, start, end, 0, 0, False, rows)
     target.ensure(DOWNSTREAM_SCHEMA, initial)
-    version = target.stage(extract)
+    definition = target.schema()
+    if definition.fieldNames() != list(DOWNSTREAM_NAMES):
+        raise ValueError(f"target has columns {definition.fieldNames()}, expected {list(DOWNSTREAM_NAMES)}")
+    sent = Observation()
+    version = target.stage(extract.observe(sent, F.count(F.lit(1)).alias("rows")).select(
+        [F.col(f.name).cast(f.dataType) for f in definition.fields]))
     staged = target.read_version(version)
     extracted, invalid = extract_counts(staged)
+    if sent.get["rows"] != extracted or staged.dtypes != target.read().dtypes:
+        target.discard(version)
+        raise RuntimeError("the staged rows do not reconcile with the extract; the target is unchanged")
     written = extracted > 0 and invalid == 0
     if written:
         target.publish(version)
-        after = target.read()
-        rows = after.count()
-        if rows != extracted or after.columns != list(DOWNSTREAM_NAMES):
-            raise RuntimeError("published target does not reconcile with its extract")
     else:
         target.discard(version)
-        rows = target.read().count()
+    rows = target.read().count()
     return _summary(spark, start, end, extracted, invalid, written, rows)
 
 
@@ -152,35 +157,65 @@ def source_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
 def daily_backfill(spark: SparkSession, report_for: Callable[[dt.date, dt.date], DataFrame],
                    root: str, first: dt.date, last: dt.date, chunk_days: int = 366,
                    rebuild: set[dt.date] | None = None) -> DataFrame:
-    # Progress holds one row per finished day: at most a few thousand rows for a decade.
-    """Write the report per activity day into ``root/report_date=…`` partitions.
-
-    Days are processed in chunks of ``chunk_days``; each chunk is one job
-    whose days are replaced whole (dynamic partition overwrite) and then
-    recorded in ``root/_progress``.  A rerun skips recorded days, so a stop
-    loses at most the chunk in flight and no day is written twice.  Days in
-    ``rebuild`` (for example the stale days after late edits) are redone.
+    """Write the report per activity day under ``root`` and return the days' latest builds.
+
+    Only days without a finished build and those in ``rebuild`` are processed,
+    up to ``chunk_days`` consecutive ones per job.  A build's rows count once
+    its days are recorded in ``root/_progress``, so a stop loses at most the
+    job in flight, and a rebuilt day that lost all its rows is empty.
     """
-    progress = f"{root.rstrip('/')}/_progress"
-    done: set[dt.date] = set()
-    if path_exists(spark, progress):
-        done = {r["day"] for r in spark.read.parquet(progress).collect()}
-    done -= rebuild or set()
-    day = first
-    while day <= last:
-        chunk_end = min(last, day + dt.timedelta(days=chunk_days - 1))
-        days = [day + dt.timedelta(days=i) for i in range((chunk_end - day).days + 1)]
-        if not set(days) <= done:
-            report = report_for(day, chunk_end).withColumn(
-                "report_date", F.to_date("civicrm_activity_activity_date_time"),
-            ).repartitionByRange(F.col("report_date"), F.col("civicrm_activity_id"))
-            (report.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("report_date").parquet(root))
-            spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(progress)
-        day = chunk_end + dt.timedelta(days=1)
-    schema = T.StructType(report_for(first, first).schema.fields + [T.StructField("report_date", T.DateType())])
-    return spark.read.schema(schema).parquet(root)
+    progress, stored = f"{root.rstrip('/')}/_progress", f"{root.rstrip('/')}/builds"
+    # One row per build of a day: a few thousand for a decade.
+    builds = {r["day"]: r["build"] for r in _builds(spark, progress).collect()}
+    span = (last - first).days + 1
+    missing = [d for d in (first + dt.timedelta(days=i) for i in range(span)) if d not in builds or d in (rebuild or ())]
+    number = max(builds.values(), default=-1)
+    for days in _consecutive(missing, chunk_days):
+        number += 1
+        report = report_for(days[0], days[-1]).withColumn(
+            "report_date", F.to_date("civicrm_activity_activity_date_time"),
+        ).repartitionByRange(F.col("report_date"), F.col("civicrm_activity_id"))
+        # A stopped job may have left rows under this number; they were never recorded.
+        report.write.mode("overwrite").partitionBy("report_date").parquet(f"{stored}/build={number}")
+        spark.createDataFrame([(d, number) for d in days], "day date, build int").write.mode("append").parquet(progress)
+    return stored_report(spark, root, report_for(first, first).schema)
+
+
+def _consecutive(days: list[dt.date], most: int) -> list[list[dt.date]]:
+    """Sorted days cut into runs of at most ``most`` without a gap."""
+    runs: list[list[dt.date]] = []
+    for day in days:
+        if runs and len(runs[-1]) < most and (day - runs[-1][-1]).days == 1:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return runs
+
+
+def _builds(spark: SparkSession, progress: str) -> DataFrame:
+    """The latest finished build of each day."""
+    if not path_exists(spark, progress):
+        return spark.createDataFrame([], "day date, build int")
+    return spark.read.parquet(progress).groupBy("day").agg(F.max("build").alias("build"))
+
+
+def stored_report(spark: SparkSession, root: str, report_schema: T.StructType) -> DataFrame:
+    """The rows of each day's latest build, with their ``report_date``."""
+    root = root.rstrip("/")
+    schema = T.StructType([*report_schema.fields, T.StructField("report_date", T.DateType()),
+                           T.StructField("build", T.IntegerType())])
+    latest = _builds(spark, f"{root}/_progress").withColumnRenamed("day", "report_date")
+    if not path_exists(spark, f"{root}/builds"):
+        return spark.createDataFrame([], schema).drop("build")
+    rows = spark.read.schema(schema).parquet(f"{root}/builds")
+    return rows.join(latest, ["report_date", "build"], "left_semi").select(*report_schema.fieldNames(), "report_date")
+
+
+def outdated_days(stored: DataFrame, activity: DataFrame, since: dt.datetime) -> DataFrame:
+    """Days whose stored rows belong to activities edited since then, or gone from the source."""
+    current = activity.select(F.col("id").alias("civicrm_activity_id"), F.coalesce(
+        F.col("modified_date") < ntz(since), F.lit(True)).alias("unchanged"))
+    return stored.join(current.where("unchanged"), "civicrm_activity_id", "left_anti").select("report_date").distinct()
 
 
 def merge_window(table: MonthlyTable, window_report: DataFrame, window_ids: DataFrame) -> None:

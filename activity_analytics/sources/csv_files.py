@@ -60,14 +60,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     header = ",".join(quote_field(c) for c in df.columns)
     first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     line = F.col("value")
-    records = csv_lines(df).select(
+    # Rebalancing leaves no empty partition, which would become an empty file.
+    records = csv_lines(df).hint("rebalance").select(
         F.when(first_in_partition, F.concat(F.lit(header + CRLF), line)).otherwise(line).alias("value"))
     # One file per partition, so that every file starts with the header.
     records.write.mode("overwrite").option("lineSep", CRLF).option("maxRecordsPerFile", 0).text(path)
     spark = df.sparkSession
     if spark.read.text(path).limit(1).count() == 0:
         # No partition was written (an empty plan): the file must still hold the header.
-        spark.createDataFrame([(header,)], "value string").write.mode("overwrite").option(
+        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").option(
             "lineSep", CRLF).text(path)
     return path
 

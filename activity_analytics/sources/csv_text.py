@@ -82,10 +82,14 @@ RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 
 
 @F.pandas_udf(RECORDS)
-def _records_udf(texts: pd.Series) -> pd.Series:
+def _parse(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else parse_records(t))
 
 
+# Spark repeats a deterministic function in a filter pushed below it; marked otherwise, each text is parsed once.
+_records_udf = _parse.asNondeterministic()
+
+
 def csv_records(text: Column) -> Column:
     """``array<array<string>>`` of the records of a CSV text; NULL for NULL text."""
     return _records_udf(text)

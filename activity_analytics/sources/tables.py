@@ -43,6 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("postal_code", S),
     ),
     "export_files": _schema(("file_id", L), ("path", S), ("written_at", TS), ("body", S)),
+    "report_build": _schema(("build_id", L), ("report_date", T.DateType()), ("built_at", TS)),
     "report_store": _schema(
         ("Assignee_Name_act", S), ("Target_Name_act", S), ("Source_Email_act", S),
         ("Target_Email_act", S), ("Activity_Type_act", I), ("Subject_act", S),
@@ -90,25 +91,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-_file_schemas: dict[tuple[str, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table from ``data_dir`` with its declared types.
-
-    The first read in a session infers the file schema from the Parquet
-    footers and checks it; later reads of the same path reuse that schema
-    instead of reading the footers again.  Files replaced by ones of another
-    schema during a session are therefore not noticed until the next session.
-    """
-    path = table_path(data_dir, name)
-    memo = (spark.sparkContext.applicationId, path)
-    if memo in _file_schemas:
-        return conform(spark.read.schema(_file_schemas[memo]).parquet(path), name)
-    raw = spark.read.parquet(path)
-    df = conform(raw, name)
-    _file_schemas[memo] = raw.schema
-    return df
+    """Read one table from ``data_dir`` with its declared types, checked against its files."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 class Tables:

@@ -160,7 +160,7 @@ def test_report_store_diff_counts_copies(spark, odd):
 def test_salted_join_equals_plain_join_under_skew(spark, monkeypatch, rows_per_salt):
     from activity_analytics.operators import skew
 
-    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 0)
+    monkeypatch.setattr(skew, "SAMPLED_ONE_IN", 1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
     # Made-up links where contact 1 holds most rows.
     links = spark.range(0, 5000).select(
@@ -168,7 +168,7 @@ def test_salted_join_equals_plain_join_under_skew(spark, monkeypatch, rows_per_s
         F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 97).cast("bigint").alias("contact_id"))
     people = spark.range(0, 90).select(F.col("id").alias("contact_id"), (F.col("id") * 2).alias("v"))
     for how in ("inner", "left"):
-        salted = salted_join(links, people, "contact_id", how, spread_by=F.col("activity_id"), fraction=0.01)
+        salted = salted_join(links, people, "contact_id", how, spread_by=F.col("activity_id"))
         plain = links.join(people, "contact_id", how)
         assert Counter(tuple(r) for r in salted.select(plain.columns).collect()) == \
             Counter(tuple(r) for r in plain.collect())
@@ -183,7 +183,7 @@ def test_salted_plans_match_sql_when_every_contact_is_heavy(spark, odd, monkeypa
 
     from .oracle import assert_same
 
-    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 0)
+    monkeypatch.setattr(skew, "SAMPLED_ONE_IN", 1)
     df = getattr(jobs, name)(spark, odd)
     assert_same(df, duck(odd), reference_sql(name), LISTS if name == "activity_report" else ())
 
@@ -265,7 +265,7 @@ def test_email_clusters_follow_a_long_chain(spark):
     rows = [(i, f"k{i}@chain.test") for i in range(1, n)] + [(i + 1, f"k{i}@chain.test") for i in range(1, n)]
     email = spark.createDataFrame(rows, "contact_id bigint, email string")
     got = {r.contact_id: (r.cluster_id, r.size) for r in
-           contacts.contact_email_clusters(spark, contact, email, max_rounds=12).collect()}
+           contacts.contact_email_clusters(spark, contact, email).collect()}
     assert got == {i: (1, n) for i in range(1, n + 1)}
 
 

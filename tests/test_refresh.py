@@ -117,17 +117,42 @@ def test_snapshot_counts_and_rejects_wrong_types(spark, odd):
         refresh.source_snapshot(spark, tables, root, dt.date(2025, 1, 1))
 
 
-def test_backfill_rebuilds_only_stale_days(spark, odd):
+def test_backfill_follows_deleted_and_moved_activities(spark, odd, tmp_path):
+    tables = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in ("activity", "activity_contact", "contact", "email")}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    window = ("20240101", "20241231")
     root = fresh_folder(spark, "t-rebuild")
-    first = _bag(jobs.report_daily_backfill(spark, odd, "20230101", "20241231", root=root, chunk_days=92))
-    stale = {r.report_date for r in jobs.stale_report_days(
-        spark, odd, "20240601000000", "20230101", "20241231").collect()}
-    again = jobs.report_daily_backfill(spark, odd, "20230101", "20241231", root=root, chunk_days=92,
-                                       rebuild_since="20240601000000")
-    assert _bag(again) == first
+    first = jobs.report_daily_backfill(spark, str(tmp_path), *window, root=root)
+    per_day = {r.report_date: r["count"] for r in first.groupBy("report_date").count().collect()}
+    alone = min(d for d, n in per_day.items() if n == 1)
+    gone = first.where(F.col("report_date") == F.lit(alone)).first().civicrm_activity_id
+    moved = first.where(F.col("report_date") != F.lit(alone)).orderBy("civicrm_activity_id").first().civicrm_activity_id
+    late = F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")
+    is_moved = F.col("id") == moved
+    changed = tables["activity"].where(F.col("id") != gone).withColumns({
+        "activity_date_time": F.when(is_moved, F.lit("2024-02-29 12:00:00").cast("timestamp_ntz")).otherwise(
+            F.col("activity_date_time")),
+        "modified_date": F.when(is_moved, late).otherwise(F.col("modified_date"))})
+    after = str(tmp_path / "after")
+    changed.write.parquet(f"{after}/activity.parquet")
+    for name in ("activity_contact", "contact", "email"):
+        tables[name].write.parquet(f"{after}/{name}.parquet")
+    again = jobs.report_daily_backfill(spark, after, *window, root=root, rebuild_since="20300101000000")
+    full = jobs.activity_report(spark, after, *window)
+    assert _bag(again.select(full.columns)) == _bag(full)
     progress = spark.read.parquet(f"{root}/_progress")
-    # Chunks holding a stale day were redone and recorded again; the others were skipped.
-    redone = {r.day for r in progress.groupBy("day").count().where("count > 1").collect()}
-    start, days = dt.date(2023, 1, 1), (dt.date(2024, 12, 31) - dt.date(2023, 1, 1)).days + 1
-    chunks = [{start + dt.timedelta(days=i) for i in range(c, min(c + 92, days))} for c in range(0, days, 92)]
-    assert redone == set().union(*[c for c in chunks if c & stale])
+    assert progress.groupBy("day").count().where("count > 1").count() <= 3
+
+
+def test_valid_extract_is_published_in_the_targets_own_types(spark):
+    columns = refresh.DOWNSTREAM_SCHEMA
+    row = ("a", "t", "s@x", "t@x", 35, "subject", dt.datetime(2024, 1, 2), 1, "details")
+    target = VersionedTable(spark, fresh_folder(spark, "t-types"))
+    wide = spark.createDataFrame([row], columns).withColumn("Activity_Type_act", F.col("Activity_Type_act").cast("bigint"))
+    target.ensure(wide.schema, wide)
+    extract = spark.createDataFrame([row, row], columns)
+    for _ in range(2):
+        summary = refresh.sync(spark, extract, target, dt.date(2024, 1, 1), dt.date(2024, 1, 31)).first()
+        assert summary.written and summary.target_rows == 2
+        assert dict(target.read().dtypes)["Activity_Type_act"] == "bigint"
