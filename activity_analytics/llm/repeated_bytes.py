@@ -158,11 +158,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shards = max(shuffle_partitions(docs.sparkSession), blocks.count() // BLOCKS_PER_SHARD)
     shared = judge_keys(blocks, lambda block: Passages(block, length).keys(),
                         lambda first, last, least, most: least < most)
-    blocks = saved(blocks.join(shared, "block", "left"), "blocks-with-anchors")
-    repeats = blocks.mapInArrow(send, "shard int, block long, sizes array<int>, first array<long>, data binary").groupBy(
+    shared = saved(shared, "shared-anchors")
+    repeats = blocks.join(shared, "block", "left").mapInArrow(send, "shard int, block long, sizes array<int>, first array<long>, data binary").groupBy(
         "shard").applyInPandas(judge, "block long, shard int, size int, bits binary").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("shard", "size", "bits"))).alias("repeats"))
-    return blocks.join(repeats, "block", "left").mapInArrow(
+    # Both answers are bits; joined first, they move the texts only once more.
+    return blocks.join(shared.join(repeats, "block", "left"), "block", "left").mapInArrow(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
