@@ -30,18 +30,18 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return pieces.groupBy("words").agg(F.collect_set("item_id").alias("items")).withColumn("size", F.size("words"))
 
 
-def window_keys(words: Column, sizes: list[int], with_start: bool = False) -> Column:
-    """The keys (size and two independent 64-bit hashes) of all windows of the given sizes.
+def window_keys(hashes: Column, sizes: list[int], with_start: bool = False) -> Column:
+    """The keys (size and two 64-bit hashes) of all windows of the given sizes over an array of word hashes.
 
-    Equal keys stand for equal words; for a chance match of different ones 2 ** 64 windows would have to be compared.
+    Different windows have equal keys only where two different words share a 64-bit hash.
     """
     def key(start: Column, size: int) -> Column:
-        run = [F.get(words, start + j) for j in range(size)]
+        run = [F.get(hashes, start + j) for j in range(size)]
         value = F.struct(F.lit(size).alias("size"), F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(1), *run).alias("b"))
         return F.struct(start.alias("start"), value.alias("key")) if with_start else value
 
     def keys(size: int) -> Column:
-        return F.transform(shingle_starts(words, size), lambda start: key(start, size))
+        return F.transform(shingle_starts(hashes, size), lambda start: key(start, size))
 
     return F.concat(*map(keys, sizes or [WINDOW]))
 
@@ -55,13 +55,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     sizes = sorted(r.size for r in windows.select("size").distinct().collect())  # at most ``window`` numbers
-    wanted = windows.select("items", "size", F.explode(window_keys(F.col("words"), sizes)).alias("key")).where(
+    wanted = windows.select("items", "size", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select(
+        "items", "size", F.explode(window_keys(F.col("hashes"), sizes)).alias("key")).where(
         "size = key.size").select("key", "items")
     if windows.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    hits = words.select("doc_id", F.explode(window_keys(F.col("words"), sizes, with_start=True)).alias("found")).select(
+    hashes = words.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    hits = hashes.select("doc_id", F.explode(window_keys(F.col("hashes"), sizes, with_start=True)).alias("found")).select(
         "doc_id", "found.start", "found.key").join(wanted, "key")
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("key.size") - 1))))
     items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string")))
