@@ -3,9 +3,10 @@
 1. Every 50-byte string has an anchor, the 16-byte string of least hash in it.
    Equal strings have equal anchors, so only passages around anchors that
    several documents share can recur.
-2. These passages meet in the shard of their anchor.  A suffix array of the
-   shard's distinct passages puts equal 50-byte strings side by side, and the
-   common prefixes of neighbours show where they begin and end.
+2. These passages meet in the shard of their anchor.  Where all passages of an
+   anchor are the same, so are their strings.  A suffix array of the others
+   puts equal 50-byte strings side by side, and the common prefixes of
+   neighbours show where they begin and end.
 3. The answer goes back to the documents' blocks as one bit for each place.
 """
 
@@ -66,18 +67,20 @@ class Passages:
         return ordered[new], ids[order[new]], ids[last]
 
     def shared(self, flags: np.ndarray, shards: int) -> tuple[dict[int, dict[bytes, int]], np.ndarray]:
-        """Per shard, the distinct passages at shared anchors with their first document; and those passages' numbers."""
+        """Per shard, the distinct passages at shared anchors with the number of the first; and all their numbers."""
         found = np.flatnonzero(flags[np.searchsorted(self.keys()[0], self.anchor)]) if len(flags) else self.start[:0]
         contents: dict[int, dict[bytes, int]] = {}
         shard = ((self.anchor[found] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).tolist()
         begins, ends = self.start[found].tolist(), (self.start + self.places + self.length - 1)[found].tolist()
-        for s, begin, end, owner in zip(shard, begins, ends, self.owner[found].tolist()):
-            contents.setdefault(s, {}).setdefault(self.data[begin:end], owner)
+        for s, begin, end, number in zip(shard, begins, ends, found.tolist()):
+            contents.setdefault(s, {}).setdefault(self.data[begin:end], number)
         return dict(sorted(contents.items())), found
 
 
 def first_holders(contents: dict[bytes, int], length: int) -> np.ndarray:
     """For each 50-byte string of the passages, in order, the least document among all that hold it."""
+    if not contents:
+        return np.zeros(0, dtype=np.int64)
     text = np.frombuffer(b"".join(contents), dtype=np.uint8)
     sizes = np.array([len(c) for c in contents])
     holder = np.repeat(np.array(list(contents.values()), dtype=np.int64), sizes)
@@ -104,27 +107,31 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, passages in rows(batches):
             contents = passages.shared(read_flags(row["flags"]), shards)[0]
+            numbers = [list(part.values()) for part in contents.values()]
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array(list(contents), pa.int32()), "block": pa.array([row["block"]] * len(contents), pa.int64()),
                 "sizes": pa.array([[len(c) for c in part] for part in contents.values()], pa.list_(pa.int32())),
-                "first": pa.array([passages.block.doc_ids[list(part.values())] for part in contents.values()],
-                                  pa.list_(pa.int64())),
+                "first": pa.array([passages.block.doc_ids[passages.owner[n]] for n in numbers], pa.list_(pa.int64())),
+                "anchors": pa.array([passages.anchor[n].view(np.int64) for n in numbers], pa.list_(pa.int64())),
                 "data": pa.array([b"".join(part) for part in contents.values()], pa.binary())})
 
     def judge(sent: pd.DataFrame) -> pd.DataFrame:
-        contents: dict[bytes, int] = {}
+        least: dict[int, dict[bytes, int]] = {}
+        """Per anchor, its distinct passages with the least document holding each."""
         entries = []
-        for sizes, first, data in zip(sent["sizes"], sent["first"], sent["data"]):
+        for sizes, first, anchors, data in zip(sent["sizes"], sent["first"], sent["anchors"], sent["data"]):
             ends = np.cumsum(sizes).tolist()
-            parts = [data[e - s:e] for s, e in zip(sizes.tolist(), ends)]
-            entries.append(parts)
-            for part, document in zip(parts, first.tolist()):
-                contents[part] = min(document, contents.get(part, document))
-        holders = first_holders(contents, length)
-        ends = np.cumsum([len(c) - length + 1 for c in contents]).tolist()
-        place = {c: (e - len(c) + length - 1, e) for c, e in zip(contents, ends)}
-        flags = [np.concatenate([holders[slice(*place[p])] < d for p, d in zip(parts, first.tolist())])
-                 for parts, first in zip(entries, sent["first"])]
+            entries.append([(data[e - s:e], document, least.setdefault(anchor, {}))
+                            for s, e, document, anchor in zip(sizes.tolist(), ends, first.tolist(), anchors.tolist())])
+            for part, document, same_anchor in entries[-1]:
+                same_anchor[part] = min(document, same_anchor.get(part, document))
+        differing = {part: document for parts in least.values() if len(parts) > 1 for part, document in parts.items()}
+        holders = first_holders(differing, length)
+        ends = np.cumsum([len(c) - length + 1 for c in differing]).tolist()
+        place = {c: slice(e - len(c) + length - 1, e) for c, e in zip(differing, ends)}
+        flags = [np.concatenate([holders[place[part]] < document if len(same_anchor) > 1
+                                 else np.full(len(part) - length + 1, same_anchor[part] < document)
+                                 for part, document, same_anchor in parts]) for parts in entries]
         return pd.DataFrame({"block": sent["block"], "shard": sent["shard"], "size": [len(f) for f in flags],
                              "bits": [np.packbits(f).tobytes() for f in flags]})
 
@@ -133,8 +140,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             contents, found = passages.shared(read_flags(row["flags"]), shards)
             repeated = read_flags(row["repeats"])
             of, at = {}, 0
-            for content, owner in (item for part in contents.values() for item in part.items()):
-                of[content] = (owner, at)
+            for content, number in (item for part in contents.values() for item in part.items()):
+                of[content] = (passages.owner[number], at)
                 at += len(content) - length + 1
             edge = np.zeros(len(passages.data) + 1, dtype=np.int64)
             for begin, places, owner in zip(*(x[found].tolist() for x in (passages.start, passages.places, passages.owner))):
@@ -159,8 +166,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = judge_keys(blocks, lambda block: Passages(block, length).keys(),
                         lambda first, last, least, most: least < most)
     shared = saved(shared, "shared-anchors")
-    repeats = blocks.join(shared, "block", "left").mapInArrow(send, "shard int, block long, sizes array<int>, first array<long>, data binary").groupBy(
-        "shard").applyInPandas(judge, "block long, shard int, size int, bits binary").groupBy("block").agg(
+    passages = blocks.join(shared, "block", "left").mapInArrow(
+        send, "shard int, block long, sizes array<int>, first array<long>, anchors array<long>, data binary")
+    repeats = passages.groupBy("shard").applyInPandas(judge, "block long, shard int, size int, bits binary").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("shard", "size", "bits"))).alias("repeats"))
     # Both answers are bits; joined first, they move the texts only once more.
     return blocks.join(shared.join(repeats, "block", "left"), "block", "left").mapInArrow(
