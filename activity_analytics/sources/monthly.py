@@ -1,23 +1,23 @@
 """A keyed table stored by month, where a merge rewrites only the months it touches.
 
-Rows live in month slices chosen by a time column.  Each month has a small
-``_CURRENT_<month>`` file naming the folder of its live slice.  A merge
-writes all new slices of the months it touches in one Spark job, into a fresh
-staging folder, and then points each touched month at its new slice.  Every
-month flips in one rename, so a reader sees a month whole, before or after.
-A stopped merge is repaired by running it again, because a merge is
-idempotent: a window is replaced by the same rows every time.
+Rows live in month slices chosen by a time column.  One small ``_CURRENT``
+file names the folder of each month's live slice.  A merge writes all new
+slices of the months it touches in one Spark job, into a fresh staging
+folder, and then replaces ``_CURRENT`` by a rename, so a reader sees all of a
+merge or nothing of it.  A stopped merge leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activity_analytics.sources.versioned import hadoop_fs
+from activity_analytics.session import checkpoint_root
+from activity_analytics.sources.versioned import POINTER, hadoop_fs
 
 NO_MONTH = "none"
 
@@ -31,19 +31,15 @@ class MonthlyTable:
         self.spark, self.root = spark, root.rstrip("/")
         self.schema, self.key, self.time_col = schema, key, time_col
         self._fs = hadoop_fs(spark, self.root)
+        self._pointer = f"{self.root}/{POINTER}"
 
-    def _pointers(self) -> dict[str, str]:
-        if not self._fs.exists(self.root):
-            return {}
-        out = {}
-        for name in self._fs.list_names(self.root):
-            if name.startswith("_CURRENT_"):
-                out[name[len("_CURRENT_"):]] = self._fs.read_text(f"{self.root}/{name}").strip()
-        return out
+    def _slices(self) -> dict[str, str]:
+        """The folder of each month's live rows."""
+        return json.loads(self._fs.read_text(self._pointer)) if self._fs.exists(self._pointer) else {}
 
     def read(self) -> DataFrame:
-        """The live rows of every month (a month with an empty slice adds none)."""
-        paths = [f"{self.root}/{p}" for p in self._pointers().values() if p]
+        """The live rows of every month."""
+        paths = [f"{self.root}/{folder}" for folder in self._slices().values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -51,12 +47,15 @@ class MonthlyTable:
     def merge(self, new_rows: DataFrame, touched_keys: DataFrame) -> None:
         """Replace the rows whose key is in ``touched_keys`` by ``new_rows``.
 
-        Only months holding a touched row, before or after, are rewritten.
+        Only months holding a touched row, before or after, are rewritten,
+        each by as many tasks as its rows need.
         """
         cols = self.schema.fieldNames()
         touched = touched_keys.select(self.key).distinct()
         old = self.read().withColumn("_month", month_of(F.col(self.time_col)))
-        new = new_rows.select(cols).withColumn("_month", month_of(F.col(self.time_col)))
+        # Stored once: the months, the range bounds and the write all read the new rows.
+        checkpoint_root(self.spark)
+        new = new_rows.select(cols).withColumn("_month", month_of(F.col(self.time_col))).checkpoint()
         # One row per month of the data: a bounded list, whatever the row count.
         months = sorted(r[0] for r in (
             old.join(touched, self.key, "left_semi").select("_month")
@@ -66,9 +65,9 @@ class MonthlyTable:
         kept = old.where(F.col("_month").isin(months)).join(touched, self.key, "left_anti")
         content = kept.select(*cols, "_month").unionByName(new)
         stage = f"stage-{uuid.uuid4().hex}"
-        content.repartition("_month").write.mode("errorifexists").partitionBy("_month").parquet(
+        content.repartitionByRange("_month", self.key).write.mode("errorifexists").partitionBy("_month").parquet(
             f"{self.root}/{stage}")
-        for m in months:
-            folder = f"{stage}/_month={m}"
-            target = folder if self._fs.exists(f"{self.root}/{folder}") else ""
-            self._fs.write_atomic(f"{self.root}/_CURRENT_{m}", target)
+        slices = {m: folder for m, folder in self._slices().items() if m not in months}
+        written = {m: f"{stage}/_month={m}" for m in months}
+        slices |= {m: folder for m, folder in written.items() if self._fs.exists(f"{self.root}/{folder}")}
+        self._fs.write_atomic(self._pointer, json.dumps(slices))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from activity_analytics import jobs
 from activity_analytics.plans import refresh, reports
 from activity_analytics.session import fresh_folder
+from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.tables import Tables
 from activity_analytics.sources.versioned import VersionedTable
 
@@ -156,3 +157,33 @@ def test_valid_extract_is_published_in_the_targets_own_types(spark):
         summary = refresh.sync(spark, extract, target, dt.date(2024, 1, 1), dt.date(2024, 1, 31)).first()
         assert summary.written and summary.target_rows == 2
         assert dict(target.read().dtypes)["Activity_Type_act"] == "bigint"
+
+
+def test_merge_spreads_a_month_and_publishes_all_months_at_once(spark, monkeypatch):
+    schema = "id long, at timestamp_ntz, value string"
+    empty = spark.createDataFrame([], schema)
+    table = MonthlyTable(spark, fresh_folder(spark, "t-monthly"), empty.schema, "id", "at")
+    rows = spark.range(1000).select("id", F.lit("2024-05-01 00:00:00").cast("timestamp_ntz").alias("at"),
+                                    F.lit("old").alias("value"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.merge(rows, rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(table.read().inputFiles()) > 1
+    before = _bag(table.read())
+    moved = rows.where("id < 10").withColumns({
+        "at": F.lit("2024-06-01 00:00:00").cast("timestamp_ntz"), "value": F.lit("new")})
+
+    def stop(*args):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table._fs, "write_atomic", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(moved, moved)
+    assert _bag(table.read()) == before
+    table.merge(moved, moved)
+    assert _bag(table.read()) == _bag(rows.where("id >= 10").union(moved))
+    table.merge(empty, rows)
+    assert table.read().count() == 0
