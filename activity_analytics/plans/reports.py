@@ -71,8 +71,8 @@ def _role(r: int, value: Column) -> Column:
     return F.when(F.col("record_type_id") == r, value)
 
 
-def activity_attributes(activities: DataFrame) -> DataFrame:
-    return activities.select([F.col(s).alias(d) for s, d in ACTIVITY_COLUMNS])
+def activity_attributes(activities: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return activities.select([F.col(s).alias(d) for s, d in ACTIVITY_COLUMNS] + [F.col(c) for c in extra])
 
 
 def resolved_participants(
@@ -147,23 +147,24 @@ def list_aggregates(collated: bool = False) -> list[Column]:
 
 
 def _report(
-    activity: DataFrame, links: DataFrame, contact: DataFrame, email: DataFrame,
-    start: dt.date, end: dt.date, types: Iterable[int], collated: bool, keep_empty: bool,
+    acts: DataFrame, ids: DataFrame, links: DataFrame, contact: DataFrame, email: DataFrame,
+    collated: bool = False, extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    acts = filters.qualifying(activity, start, end, types)
+    """Report rows of ``acts``, whose ids are ``ids``; NULL lists without participants.
+
+    The columns ``extra`` of ``acts`` follow the report's own.
+    """
     lists = (
-        resolved_participants(acts, links, contact, email, collated)
+        resolved_participants(ids, links, contact, email, collated)
         .groupBy(F.col("activity_id").alias("civicrm_activity_id"))
         .agg(*list_aggregates(collated))
     )
     if collated:
         lists = collapse_keys(lists)
-    joined = activity_attributes(acts).join(
-        lists, "civicrm_activity_id", "left" if keep_empty else "inner"
-    )
+    joined = activity_attributes(acts, extra).join(lists, "civicrm_activity_id", "left")
     return joined.select([render(F.col(c)).alias(c) for c in LIST_COLUMNS] + [
         F.col(c) for _, c in ACTIVITY_COLUMNS
-    ])
+    ] + [F.col(c) for c in extra])
 
 
 def activity_report(
@@ -174,7 +175,8 @@ def activity_report(
 
     Activities without participants are kept with NULL lists.
     """
-    return _report(activity, links, contact, email, start, end, types, False, True)
+    acts = filters.qualifying(activity, start, end, types)
+    return _report(acts, acts, links, contact, email)
 
 
 def collated_activity_report(
@@ -183,7 +185,8 @@ def collated_activity_report(
 ) -> DataFrame:
     """As ``activity_report`` with name and email lists distinct ignoring case,
     accents and trailing spaces; the code-point-smallest spelling is kept."""
-    return _report(activity, links, contact, email, start, end, types, True, True)
+    acts = filters.qualifying(activity, start, end, types)
+    return _report(acts, acts, links, contact, email, collated=True)
 
 
 def downstream(report: DataFrame) -> DataFrame:
@@ -191,15 +194,28 @@ def downstream(report: DataFrame) -> DataFrame:
     return report.select([F.col(s).alias(d) for s, d in DOWNSTREAM_COLUMNS])
 
 
-def report_page(report: DataFrame, total: Column, offset: int = 0, size: int = 50) -> DataFrame:
-    """Rows ``offset+1 .. offset+size`` by ascending activity id, with the total.
+def report_page(ids: DataFrame, total: Column, offset: int = 0, size: int = 50) -> DataFrame:
+    """Ids ``offset+1 .. offset+size`` in ascending order, each with the total.
 
     Spark plans the ordered offset/limit as a per-partition top-k, not a full sort.
     """
     if offset < 0 or size < 0:
         raise ValueError("offset and size must be non-negative")
-    page = report.orderBy("civicrm_activity_id").offset(offset).limit(size)
-    return page.withColumn("total_rows", total.cast("bigint"))
+    return ids.orderBy("id").offset(offset).limit(size).withColumn("total_rows", total.cast("bigint"))
+
+
+def _paged(
+    acts: DataFrame, ids: DataFrame, links: DataFrame, contact: DataFrame, email: DataFrame,
+    offset: int, size: int, collated: bool,
+) -> DataFrame:
+    """One page of the report over ``ids``.
+
+    The page is chosen among the ids alone, so attributes and lists are
+    fetched for its activities only.
+    """
+    page = report_page(ids, ids.agg(F.count(F.lit(1))).scalar(), offset, size)
+    report = _report(acts.join(page, "id"), page, links, contact, email, collated, ("total_rows",))
+    return report.orderBy("civicrm_activity_id").limit(size)
 
 
 def paged_activity_report(
@@ -207,10 +223,8 @@ def paged_activity_report(
     start: dt.date, end: dt.date, offset: int = 0, size: int = 50,
     types: Iterable[int] = REPORTED_TYPES,
 ) -> DataFrame:
-    report = activity_report(activity, links, contact, email, start, end, types)
-    # The report has one row per qualifying activity, so the total needs no joins.
-    total = filters.qualifying(activity, start, end, types).agg(F.count(F.lit(1))).scalar()
-    return report_page(report, total, offset, size)
+    acts = filters.qualifying(activity, start, end, types)
+    return _paged(acts, acts.select("id"), links, contact, email, offset, size, collated=False)
 
 
 def staged_report(
@@ -218,9 +232,9 @@ def staged_report(
     start: dt.date, end: dt.date, size: int = 50, types: Iterable[int] = REPORTED_TYPES,
 ) -> DataFrame:
     """Activities with a resolvable participant, collated lists, first page plus total."""
-    report = _report(activity, links, contact, email, start, end, types, True, False)
-    total = report.agg(F.count(F.lit(1))).scalar()
-    return report_page(report, total, 0, size)
+    acts = filters.qualifying(activity, start, end, types)
+    ids = P.participations(links, acts, contact).select(F.col("activity_id").alias("id")).distinct()
+    return _paged(acts, ids, links, contact, email, 0, size, collated=True)
 
 
 def window_lists(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from itertools import takewhile
 
 import pytest
 
@@ -60,3 +61,12 @@ def test_one_row_per_qualifying_activity(spark, odd):
     qualifying = {r.activity_id for r in jobs.excluded_activity_reasons(spark, odd).collect()
                   if r.reason == "kept"}
     assert set(ids) == qualifying
+
+
+@pytest.mark.parametrize("job", [jobs.report_page, jobs.staged_report])
+def test_lists_are_built_for_the_page_only(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    lists = next(i for i, line in enumerate(plan) if "Aggregate" in line and "collect_set(CASE" in line)
+    below = takewhile(lambda i: depth[i] > depth[lists], range(lists + 1, len(plan)))
+    assert any("GlobalLimit" in plan[i] for i in below)
