@@ -46,9 +46,9 @@ class LanguageModel:
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from the columns text and lang.
 
-    At most about ``max_documents`` rows are used, chosen by a hash of their
-    text, so the counts that reach the driver are bounded.  Rows without a
-    letter or a language teach nothing.
+    At most about ``max_documents`` texts are used, chosen by their hash and
+    each counted once per language however often it is repeated.  Rows without
+    a letter or a language teach nothing.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = min(1.0, max_documents / max(1, labelled.count()))
@@ -69,7 +69,7 @@ def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Langu
             "documents": pa.array([documents[x] for x in counts], pa.int64()),
             "counts": pa.array([x.tobytes() for x in counts.values()], pa.binary())})
 
-    parts = labelled.repartition(8).mapInArrow(count, "lang string, documents long, counts binary").collect()
+    parts = labelled.distinct().repartition(8).mapInArrow(count, "lang string, documents long, counts binary").collect()
     languages = sorted({p.lang for p in parts})
     counts = np.ones((BINS, len(languages)))
     documents = np.zeros(len(languages))
