@@ -25,6 +25,8 @@ MIN_SHARE, MAX_SHARE = 0.005, 0.3
 PARTS = 64
 LEAST_TERMS = 4
 """A document with fewer lexicon terms is described by all its terms."""
+TERMS_AT_ONCE = 1 << 12
+"""A document with more terms has its parts computed a few at a time, which bounds memory."""
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -84,14 +86,21 @@ def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     known = known if len(known) >= LEAST_TERMS else found
     if not len(known):
         return "0000" * PARTS
-    ranks = mix(known + BASE * np.arange(1, PARTS + 1, dtype=np.uint64)[:, None])
-    # The subsets of a family are the terms with at least so many leading zero bits in their rank.
-    level = np.frexp(ranks.min(axis=1).astype(np.float64))[1]
-    inside = np.frexp(ranks.astype(np.float64))[1] == level[:, None]
-    parts = np.bitwise_xor.reduce(np.where(inside, mix(known), np.uint64(0)), axis=1) >> np.uint64(48)
+    values = mix(known)
+    parts = np.concatenate([_parts(known, values, numbers) for numbers in np.array_split(
+        np.arange(1, PARTS + 1, dtype=np.uint64), min(PARTS, 1 + len(known) // TERMS_AT_ONCE))])
     return np.maximum(parts, 1).astype(">u2").tobytes().hex()
 
 
+def _parts(known: np.ndarray, values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The parts with these numbers: 16 bits of the combined values of each one's smallest subset."""
+    ranks = mix(known + BASE * numbers[:, None])
+    # The subsets of a family are the terms with at least so many leading zero bits in their rank.
+    zeros = np.clip(64 - np.frexp(ranks.min(axis=1).astype(np.float64))[1], 0, 63).astype(np.uint64)
+    inside = ranks <= (np.uint64(2**64 - 1) >> zeros)[:, None]
+    return np.bitwise_xor.reduce(np.where(inside, values, np.uint64(0)), axis=1) >> np.uint64(48)
+
+
 def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint column for each text column that ``columns`` maps to its name.
 
