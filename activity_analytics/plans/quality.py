@@ -96,9 +96,9 @@ def participantless_activities(
     """Qualifying activities without a resolvable participant; ``has_links`` if any link row exists."""
     acts = filters.qualifying(activity, start, end, types)
     ids = P.activity_ids(acts)
-    resolved = P.participations(links, acts, contact).select("activity_id")
+    # Both sides are de-duplicated first, so a bulk activity is one row before each join.
+    resolved = P.participations(links, acts, contact).select("activity_id").distinct()
     lonely = ids.join(resolved, "activity_id", "left_anti")
-    # De-duplicated first, so a bulk activity is one row before the join.
     linked = links.select("activity_id").distinct().join(ids, "activity_id", "left_semi")
     return lonely.join(linked.withColumn("has_links", F.lit(True)), "activity_id", "left").select(
         "activity_id", F.coalesce("has_links", F.lit(False)).alias("has_links"))
