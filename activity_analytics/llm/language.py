@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BINS = 1 << 15
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
+LIMIT_DOCUMENTS = 1_000
+LIMIT_CHARACTERS = 2_000
+DOUBT = 5.0
+"""A text is rejected only if its log-likelihood lies this far below the limit, so one odd word is no reason."""
+NOT_LETTERS = re.compile("[\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def trigram_bins(text: str) -> np.ndarray:
@@ -42,6 +48,10 @@ class LanguageModel:
         best = int(np.argmax(log_odds))
         return self.languages[best], float(1 / np.exp(log_odds - log_odds[best]).sum())
 
+    def evidence(self, text: str, language: str) -> np.ndarray:
+        """The log-likelihood of each trigram of the text's words; digits and ASCII marks say nothing about a language."""
+        return self.log_prob[trigram_bins(NOT_LETTERS.sub(" ", text).strip()), self.languages.index(language)]
+
 
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from the columns text and lang.
@@ -110,7 +120,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def evidence_limits(model: LanguageModel, labelled: DataFrame) -> dict[str, float]:
+    """Per language: the mean log-likelihood per trigram below which a text is not in it.
+
+    It lies halfway between what texts that the model has not learnt from reach
+    and what the same texts reach with their letters shuffled.  A language
+    without such texts must explain a text better than chance does.
+    """
+    usable = labelled.where(F.col("lang").isin(model.languages)).select(
+        "lang", F.substring("text", 1, LIMIT_CHARACTERS).alias("text"))
+    rank = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    # The least hashes of each language: a bounded sample that reaches the driver.
+    sample = usable.withColumn("rank", F.row_number().over(rank)).where(
+        F.col("rank") <= max(1, LIMIT_DOCUMENTS // len(model.languages))).collect()
+    rng = np.random.default_rng(0)
+    reached: dict[str, list[tuple[float, float]]] = {}
+    for row in sample:
+        if has_letter(row.text):
+            shuffled = "".join(rng.permutation(list(row.text)))
+            reached.setdefault(row.lang, []).append(
+                tuple(float(model.evidence(t, row.lang).mean()) for t in (row.text, shuffled)))
+    return {lang: float(np.median(reached[lang], axis=0).mean()) if lang in reached else -float(np.log(BINS))
+            for lang in model.languages}
+
+
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a recognisable language; their columns stay as they are."""
-    predicted = identify(docs, train(docs))
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """The documents whose text is in a language that the labelled ones teach; their columns stay as they are.
+
+    Three quarters of the labelled texts teach the languages, the others set
+    the limits.  Where no text has a label there is nothing to compare with,
+    and every text with a letter stays.
+    """
+    held = held_out(F.col("text"))
+    model = train(docs.where(~held))
+    limits = evidence_limits(model, docs.where(held)) if model.languages else {}
+    shared = docs.sparkSession.sparkContext.broadcast((model, limits))
+
+    def is_known(text: str | None) -> bool:
+        model, limits = shared.value
+        if not limits or not has_letter(text):
+            return has_letter(text)
+        language, _ = model.predict(text)
+        return float((model.evidence(text, language) - limits[language]).sum(dtype=np.float64)) >= -DOUBT
+
+    @F.pandas_udf("boolean")
+    def known(texts):
+        return pd.Series([is_known(t) for t in texts], dtype=bool)
+
+    return docs.where(known("text"))

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from activity_analytics.llm import chat, decontamination, fingerprints, language, license_scan, packing, token_counts
-from activity_analytics.llm.bpe import default_tokenizer, read_definition
+from activity_analytics.llm.bpe import default_tokenizer, encoder, read_definition
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,21 @@ def test_language_on_held_out_documents(spark, no_docs):
     assert language.with_known_language(no_docs).count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in language.with_known_language(unlabelled).collect()}
+    assert kept == {i for i, t in texts.items() if language.has_letter(t)}
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    known = table.where("lang != 'es'").select("doc_id", "text", "lang")
+    foreign = table.where("lang = 'es'").select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    # Made-up letter junk.
+    junk = spark.createDataFrame([(-1, "qzxv wkjq pzzt vvxq jjkq " * 9, None), (-2, "xkcq", None)], known.schema)
+    left = language.with_known_language(known.union(foreign).union(junk))
+    assert left.where("doc_id < 0").count() == 0
+    assert left.where("lang is not null").count() > 0.99 * known.where("text rlike '[a-zA-Z]'").count()
+    assert left.where("lang is null").count() < 0.05 * foreign.count()
+
+
 def test_decontamination(spark, docs, texts, no_docs):
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
