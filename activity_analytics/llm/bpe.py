@@ -1,17 +1,19 @@
 """Byte-level BPE encoding from a ``tokenizers`` JSON file.
 
-``tiktoken`` runs the same vocabulary several times faster than the library
-the file was written for, and yields the same ids.
+``tiktoken`` runs the same vocabulary several times faster than ``tokenizers``
+and yields the same ids.  Texts that it cannot split, such as those with a
+million spaces in a row, are encoded by ``tokenizers``.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,6 +34,7 @@ class Encoder:
     """Encodes texts; special strings inside a text become their special ids."""
 
     def __init__(self, definition: str):
+        self._definition = definition
         spec = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         to_byte = _byte_of_symbol()
@@ -45,7 +48,14 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids as unsigned 32-bit integers; a null text has none."""
-        return self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        try:
+            return self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # its regular expressions ran out of stack
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
 
 
 @lru_cache(maxsize=2)

@@ -32,6 +32,12 @@ def test_token_counts_of_texts_and_prefixes(docs, texts, no_docs, tokenizer):
         assert table.count_at(len(text[:end].encode())) == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
 
 
+def test_a_long_run_of_spaces_is_encoded(tokenizer):
+    text = "a" + " " * 1_000_000 + "b<|endoftext|>"
+    ids = encoder(read_definition(default_tokenizer())).encode(text)
+    assert ids.dtype == "uint32" and ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once(docs, texts, no_docs, tokenizer):
     packed = packing.pack(docs, capacity=256, keep_ids=True)
     pieces = packed.orderBy("doc_id", "piece").collect()
