@@ -14,6 +14,8 @@ from activity_analytics.llm.native_words import plain_words, shingle_starts
 from activity_analytics.llm.storage import saved
 
 WINDOW = 10
+DISTINCTIVE_WORDS = 8
+"""Shorter benchmark items, such as a plain 'Yes', also stand in texts that have nothing to do with the benchmark."""
 BROADCAST_WINDOWS = 2_000_000
 """Up to so many benchmark windows (some 100 MB) are broadcast; more are joined by a shuffle."""
 
@@ -53,6 +55,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     ``n_items`` the items with such a window.  Null and empty texts have no
     words and are clean.  doc_id must be unique; item ids and texts may repeat.
     """
+    return _contamination(docs, benchmark, window).drop("longest_hit")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The columns of ``find_contamination`` and longest_hit, the words of the longest window found."""
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     sizes = sorted(r.size for r in windows.select("size").distinct().collect())  # at most ``window`` numbers
     wanted = windows.select("items", "size", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select(
@@ -67,18 +74,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         "doc_id", "found.start", "found.key").join(wanted, "key")
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("key.size") - 1))))
     items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string")))
-    found = hits.groupBy("doc_id").agg(covered.alias("hit_words"), items.alias("items"))
+    found = hits.groupBy("doc_id").agg(
+        covered.alias("hit_words"), items.alias("items"), F.max("key.size").alias("longest_hit"))
     none = F.array().cast("array<string>")
     return words.select("doc_id", F.size("words").cast("long").alias("n_words")).join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.size(F.coalesce("hit_words", F.array().cast("array<int>"))).cast("long").alias("n_hit"),
         F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.coalesce("items", none), ",").cast("binary"), 256).alias("items_sha256"),
-        F.col("hit_words").isNotNull().alias("contaminated"))
+        F.col("hit_words").isNotNull().alias("contaminated"), "longest_hit")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that share no window with the benchmark; their columns stay as they are."""
-    bad = find_contamination(docs, benchmark, window).where("contaminated").select("doc_id")
+    """The documents that do not quote the benchmark; their columns stay as they are.
+
+    An item of fewer than ``DISTINCTIVE_WORDS`` words is no quotation inside
+    other text.  It counts only where benchmark text makes up the whole document.
+    """
+    quotes = (F.col("longest_hit") >= min(window, DISTINCTIVE_WORDS)) | (F.col("n_hit") == F.col("n_words"))
+    bad = _contamination(docs, benchmark, window).where(F.col("contaminated") & quotes).select("doc_id")
     return docs.join(saved(bad, "contaminated"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -121,6 +121,14 @@ def test_decontamination(spark, docs, texts, no_docs):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_short_benchmark_items_do_not_drop_documents(spark):
+    docs = spark.createDataFrame([(1, "He said yes to the plan."), (2, "Yes!"), (3, "so one two three four five six seven eight")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "One two three four five six seven eight")], "item_id long, text string")
+    assert decontamination.find_contamination(docs, benchmark).where("contaminated").count() == 3
+    assert [r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_license_scan(spark, no_docs):
     long_notice = license_scan.NOTICES["Apache-2.0"]
     rows = [(1, "word " * 300 + "Released under the MIT License. " + "word " * 300), (2, "word " * 250 + long_notice),
