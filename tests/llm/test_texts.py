@@ -57,6 +57,12 @@ def test_packing_keeps_every_token_once(docs, texts, no_docs, tokenizer):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs, texts, tokenizer):
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
+    assert all(p.ids == ids[p.doc_id][p.start:p.start + p.length] for p in packed.collect())
+
+
 def test_fullest_combination_is_the_best_one():
     for available in ({7: 1, 5: 2, 3: 3}, {90: 1, 30: 5, 8: 1, 1: 1}, {100: 3}, {60: 2, 41: 1, 39: 1, 20: 2}):
         chosen = packing.fullest_combination(available, 100)
