@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BINS = 1 << 15
@@ -53,17 +53,35 @@ class LanguageModel:
         return self.log_prob[trigram_bins(NOT_LETTERS.sub(" ", text).strip()), self.languages.index(language)]
 
 
+def sampling_shares(texts: dict[str, int], total: int) -> dict[str, float]:
+    """The share of each language's texts to take, so that about ``total`` are taken; rare languages keep all."""
+    shares, left = {}, float(total)
+    for done, (lang, n) in enumerate(sorted(texts.items(), key=lambda item: item[1])):
+        shares[lang] = min(1.0, left / (len(texts) - done) / max(1, n))
+        left -= shares[lang] * n
+    return shares
+
+
+def sampled(labelled: DataFrame, total: int) -> tuple[DataFrame, dict[str, float]]:
+    """About ``total`` different texts of the columns text and lang, chosen by their hash, and the share taken per language."""
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()
+    shares = sampling_shares({r.lang: r.n for r in texts}, total)
+    if min(shares.values(), default=1) < 1:
+        taken = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+        labelled = labelled.join(F.broadcast(taken), "lang").where(place < F.col("share")).select("text", "lang")
+    return labelled.distinct(), shares
+
+
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from the columns text and lang.
 
     At most about ``max_documents`` texts are used, chosen by their hash and
-    each counted once per language however often it is repeated.  Rows without
-    a letter or a language teach nothing.
+    each counted once per language however often it is repeated.  Only frequent
+    languages are sampled.  Rows without a letter or a language teach nothing.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled, shares = sampled(labelled, max_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -79,13 +97,13 @@ def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Langu
             "documents": pa.array([documents[x] for x in counts], pa.int64()),
             "counts": pa.array([x.tobytes() for x in counts.values()], pa.binary())})
 
-    parts = labelled.distinct().repartition(8).mapInArrow(count, "lang string, documents long, counts binary").collect()
+    parts = labelled.repartition(8).mapInArrow(count, "lang string, documents long, counts binary").collect()
     languages = sorted({p.lang for p in parts})
     counts = np.ones((BINS, len(languages)))
     documents = np.zeros(len(languages))
     for p in parts:
         counts[:, languages.index(p.lang)] += np.frombuffer(p.counts, dtype=np.int64)
-        documents[languages.index(p.lang)] += p.documents
+        documents[languages.index(p.lang)] += p.documents / shares[p.lang]
     return LanguageModel(languages, np.log(documents / max(1, documents.sum())),
                          np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
@@ -128,11 +146,8 @@ def evidence_limits(model: LanguageModel, labelled: DataFrame) -> dict[str, floa
     without such texts must explain a text better than chance does.
     """
     usable = labelled.where(F.col("lang").isin(model.languages)).select(
-        "lang", F.substring("text", 1, LIMIT_CHARACTERS).alias("text"))
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    # The least hashes of each language: a bounded sample that reaches the driver.
-    sample = usable.withColumn("rank", F.row_number().over(rank)).where(
-        F.col("rank") <= max(1, LIMIT_DOCUMENTS // len(model.languages))).collect()
+        F.substring("text", 1, LIMIT_CHARACTERS).alias("text"), "lang")
+    sample = sampled(usable, LIMIT_DOCUMENTS)[0].collect()  # a bounded number of short texts
     rng = np.random.default_rng(0)
     reached: dict[str, list[tuple[float, float]]] = {}
     for row in sample:

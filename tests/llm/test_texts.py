@@ -82,6 +82,14 @@ def test_language_on_held_out_documents(spark, no_docs):
     assert language.with_known_language(no_docs).count() == 0
 
 
+def test_rare_languages_are_learnt_from_a_large_table(spark):
+    rows = [(f"common text {i}", "common") for i in range(3000)] + [(f"rare {i} {i % 30}", f"rare{i % 30}") for i in range(90)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_documents=300)
+    assert len(model.languages) == 31
+    assert 0.9 < dict(zip(model.languages, 2.718281828 ** model.log_prior))["common"] < 0.99  # 3000 of 3090
+    assert language.sampling_shares({"a": 1000, "b": 10, "c": 400}, 210) == {"b": 1.0, "c": 0.25, "a": 0.1}
+
+
 def test_texts_in_no_known_language_are_dropped(spark, docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in language.with_known_language(unlabelled).collect()}
