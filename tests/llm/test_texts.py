@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from itertools import combinations
 
@@ -153,6 +154,15 @@ def test_license_scan(spark, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_short_notices_beside_long_ones_are_found(spark):
+    notices = license_scan.NOTICES
+    rows = [(i, f"{notices[long]} {'word ' * i} {notices[short]} {notices['GPL']}") for i in range(20)
+            for long in ["Apache-2.0"] for short in ["MIT (short)"]] + [(50, f"{notices['CC-BY-4.0 (short)']} {notices['Apache-2.0']}")]
+    found = {(r.doc_id, r.notice) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found >= {(i, n) for i in range(20) for n in ("Apache-2.0", "MIT (short)", "GPL")}
+    assert found >= {(50, "CC-BY-4.0 (short)"), (50, "Apache-2.0")}
+
+
 def test_fingerprints(docs, texts, no_docs):
     lexicon = fingerprints.build_lexicon(docs, min_share=0.05, max_share=0.9)
     held: dict[int, int] = {}
