@@ -163,6 +163,13 @@ def test_short_notices_beside_long_ones_are_found(spark):
     assert found >= {(50, "CC-BY-4.0 (short)"), (50, "Apache-2.0")}
 
 
+def test_notices_of_any_length_are_found(spark):
+    notices = {"tag": "SPDX-License-Identifier: MIT", "whole": " ".join(f"clause{i}" for i in range(1500))}
+    rows = [(i, f"{'word ' * (i * 300)} {text}") for i, text in enumerate([*notices.values()] * 2)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.notice, r.containment) for r in found} == {(0, "tag", 1), (1, "whole", 1), (2, "tag", 1), (3, "whole", 1)}
+
+
 def test_fingerprints(docs, texts, no_docs):
     lexicon = fingerprints.build_lexicon(docs, min_share=0.05, max_share=0.9)
     held: dict[int, int] = {}
