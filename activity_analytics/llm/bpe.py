@@ -12,11 +12,17 @@ import os
 from functools import cached_property, lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+WORD = regex.compile(SPLIT_PATTERN)
+UNSURE = regex.compile("[\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7C0-\uA7FF\uAB6C\uAB6D"
+                       "\U00010000-\U0001EFFF\U00020000-\U0010FFFF]")
+"""Characters that are letters in some versions of Unicode only, and rare planes."""
+
 
 def default_tokenizer() -> str:
     """``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
@@ -53,6 +59,16 @@ class Encoder:
         except ValueError:  # its regular expressions ran out of stack
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
+    def encode_word(self, data: bytes) -> list[int]:
+        """Token ids of bytes that are not split into words first."""
+        return self._encoding._encode_single_piece(data)
+
+    def words(self, text: str) -> list[str]:
+        """The words that are encoded one by one, of a text without special strings."""
+        if not text.isascii() and UNSURE.search(text):
+            return [text[start:end] for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return WORD.findall(text)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)

@@ -1,58 +1,116 @@
-"""Exact token counts, stored for every prefix that ends between words.
+"""Exact token counts, stored for every prefix of a text.
 
-The count of a prefix follows from the count of the prefix one word shorter
-plus the tokens of that word, so one pass over a text's tokens fills a table
-of all of them.  Truncation and budget questions are then lookups.  For a cut
-inside a word only the text since the last stored prefix is encoded.
+Words are encoded one by one, so the count of a prefix is that of the words
+before plus that of the word it ends in.  Inside a word, a prefix shares its
+tokens with the whole word up to the last place where both encodings agree.
+Truncation and budget questions are then lookups.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_analytics.llm.bpe import Encoder, default_tokenizer, encoder, read_definition
 
-SPACES = " \t\n\r\x0b\x0c"
+KEPT_WORDS = 300_000
+KEPT_LENGTH = 40
+SPACES_BEFORE_WORD = regex.compile(r"\s{2,}(?=\S)")
+
+
+class WordSteps(dict):
+    """Per word: by how much each of its characters changes the token count, as 16-bit integers."""
+
+    def __init__(self, encoder: Encoder):
+        super().__init__()
+        self._encoder = encoder
+        self._joins = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self._encode_rest = lru_cache(maxsize=1 << 17)(encoder.encode_word)  # mostly parts of one token
+
+    def __missing__(self, word: str) -> bytes:
+        counts = self._prefix_counts(word)
+        steps = array("h", map(sub, counts, [0, *counts])).tobytes()
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = steps
+        return steps
+
+    def total(self, word: str) -> int:
+        return int(np.frombuffer(self[word], np.int16).sum(dtype=np.int64))
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        tokens = self._encoder.token_bytes
+        return self._encoder.encode_word(tokens[left] + tokens[right]) == [left, right]
+
+    def _prefix_counts(self, word: str) -> list[int]:
+        if word in ("'re", "'ve", "'ll"):  # without its last letter, the apostrophe is a word of its own
+            return [1, 2, len(self._encoder.encode_word(word.encode()))]
+        data = word.encode("utf-8")
+        tokens = self._encoder.encode_word(data)
+        starts = [0]
+        for token in tokens:
+            starts.append(starts[-1] + len(self._encoder.token_bytes[token]))
+        counts, end, at = [], 0, 0
+        for char in word:
+            end += 1 if char < "\x80" else len(char.encode("utf-8"))
+            while starts[at + 1] < end:
+                at += 1
+            if starts[at + 1] == end:
+                counts.append(at + 1)
+                continue
+            # Tokens are the encoding of their bytes if each two neighbours are.
+            kept = at
+            rest = self._encode_rest(data[starts[kept]:end])
+            while kept and not self._joins(tokens[kept - 1], rest[0]):
+                kept -= 1
+                rest = self._encode_rest(data[starts[kept]:end])
+            counts.append(kept + len(rest))
+        return counts
 
 
 @lru_cache(maxsize=2)
-def _token_traits(definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: its bytes, whether it starts with a space, whether it surely ends a word."""
-    tokens = encoder(definition).token_bytes
-    special = set(encoder(definition).special.values())
-    ends = [bool(t) and i not in special and _last_char(t) is not None and not _last_char(t).isspace()
-            for i, t in enumerate(tokens)]
-    return (np.array([len(t) for t in tokens]), np.array([t[:1] != b"" and t[:1].decode("latin-1") in SPACES
-                                                         for t in tokens]), np.array(ends))
-
-
-def _last_char(token: bytes) -> str | None:
-    """The last character of a token, if the token holds all its bytes."""
-    for n in (1, 2, 3, 4):
-        try:
-            return token[-n:].decode("utf-8")[-1]
-        except UnicodeDecodeError:
-            continue
-    return None
+def _word_steps(definition: str) -> WordSteps:
+    return WordSteps(encoder(definition))
 
 
 class PrefixCounts:
-    """Token counts of the prefixes of one text; ``ends`` are offsets in its UTF-8 bytes."""
+    """Token counts of all prefixes of one text; ``ends`` are their lengths in UTF-8 bytes."""
 
     def __init__(self, text: str | None, definition: str):
+        text = text or ""
         self._encoder: Encoder = encoder(definition)
-        self._data = (text or "").encode("utf-8")
-        ids = self._encoder.encode(text)
-        sizes, starts_space, ends_word = _token_traits(definition)
-        # A split never joins a word to the space after it, so no token before such a place depends on what follows.
-        cut = np.flatnonzero(ends_word[ids[:-1]] & starts_space[ids[1:]]) + 1
-        self.counts = np.concatenate(([0], cut, [len(ids)]))
-        self.ends = np.concatenate(([0], np.cumsum(sizes[ids])))[self.counts]
+        self._steps = _word_steps(definition)
+        special = [s for s in self._encoder.special if s in text]
+        parts = regex.split("(" + "|".join(map(regex.escape, special)) + ")", text) if special else [text]
+        counts, total, before, last_word = [np.zeros(1, np.int64)], 0, 0, ""
+        for part in filter(None, parts):
+            if part in special:
+                # Until it is complete, a special string is plain text that may join the word before.
+                counts.append(np.array([before + len(self._encoder.encode(last_word + part[:n]))
+                                        for n in range(1, len(part))] + [total + 1]))
+                total, last_word = total + 1, ""
+                before = total
+            else:
+                words = self._encoder.words(part)
+                found = total + np.cumsum(np.frombuffer(b"".join(map(self._steps.__getitem__, words)), np.int16), dtype=np.int64)
+                start, total, last_word = total, int(found[-1]), words[-1]
+                before = total - self._steps.total(last_word)
+                # The last of several spaces belongs to the next word, but to the other spaces where the prefix ends.
+                runs = [(m.start(), m.end(), m.group()) for m in SPACES_BEFORE_WORD.finditer(part)]
+                for first, end, spaces in runs:
+                    found[end - 1] = (found[first - 1] if first else start) + self._steps.total(spaces)
+                counts.append(found)
+        self.counts = np.concatenate(counts)
+        data = np.frombuffer(text.encode("utf-8"), np.uint8)
+        self.ends = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
     @property
     def total(self) -> int:
@@ -60,20 +118,18 @@ class PrefixCounts:
 
     def count_at(self, n_bytes: int) -> int:
         """Tokens of the first ``n_bytes`` bytes, which must end between characters."""
-        i = int(np.searchsorted(self.ends, n_bytes, side="right")) - 1
-        rest = self._data[self.ends[i]:n_bytes]
-        return int(self.counts[i]) + len(self._encoder.encode(rest.decode("utf-8")))
+        return int(self.counts[np.searchsorted(self.ends, n_bytes)])
 
     def fit(self, max_tokens: int) -> int:
-        """Bytes of the longest stored prefix of at most ``max_tokens`` tokens."""
-        return int(self.ends[np.searchsorted(self.counts, max_tokens, side="right") - 1])
+        """Bytes of the longest prefix of at most ``max_tokens`` tokens."""
+        return int(self.ends[np.flatnonzero(self.counts <= max_tokens)[-1]])
 
 
 def count_tokens(docs: DataFrame, max_tokens: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """Per document: doc_id, n_bytes, n_tokens, over_limit, fit_bytes.
 
-    ``fit_bytes`` is the length of the longest prefix that ends between words
-    and has at most ``max_tokens`` tokens.  A null text counts as empty: no
+    ``fit_bytes`` is the length of the longest prefix that ends between
+    characters and has at most ``max_tokens`` tokens.  A null text counts as empty: no
     bytes, no tokens.  Repeated rows give repeated results.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))

@@ -33,6 +33,19 @@ def test_token_counts_of_texts_and_prefixes(docs, texts, no_docs, tokenizer):
         assert table.count_at(len(text[:end].encode())) == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
 
 
+def test_every_prefix_has_its_count(tokenizer):
+    rng = random.Random(5)
+    definition = read_definition(default_tokenizer())
+    # Made-up texts, most of them without spaces.
+    texts = ["".join(rng.choices(letters, k=150)) for letters in
+             ("的一是不了人我在有他这中大来上国", "กขคงจาิีเแ", "abcdeinrst", "a \n\t'rel!", "aaab", "é1😀 \u3000x𐤀") for _ in range(4)]
+    for text in [*texts, "we're  !<|endoftext|>  they'll \n <|endoftext|><|endoftext|>'ve"]:
+        table = token_counts.PrefixCounts(text, definition)
+        want = [len(tokenizer.encode(text[:end], add_special_tokens=False).ids) for end in range(len(text) + 1)]
+        assert [table.count_at(len(text[:end].encode())) for end in range(len(text) + 1)] == want
+        assert table.fit(40) == len(text[:max(i for i, n in enumerate(want) if n <= 40)].encode())
+
+
 def test_a_long_run_of_spaces_is_encoded(tokenizer):
     text = "a" + " " * 1_000_000 + "b<|endoftext|>"
     ids = encoder(read_definition(default_tokenizer())).encode(text)
