@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from activity_analytics.llm.storage import saved, shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
+SHARDS_PER_PARTITION = 4
 
 
 @dataclass
@@ -70,7 +70,7 @@ def planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def from_planes(data: bytes, dtype: type) -> np.ndarray:
+def from_planes(data: pa.Buffer, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).reshape(-1).view(dtype)
 
 
@@ -79,43 +79,44 @@ def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.searchsorted(keys, np.array([(1 << 64) * s // shards for s in range(1, shards)], dtype=np.uint64))
 
 
-def judge_keys(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]],
-               verdict: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def judge_keys(blocks: DataFrame, keys_of: Callable[[dict], tuple[np.ndarray, ...]],
+               verdict: Callable[..., np.ndarray]) -> DataFrame:
     """Per block: ``flags``, one bit for each of its keys in ascending order.
 
-    ``keys_of`` gives a block's sorted distinct keys with the first and last
-    doc_id holding each.  ``verdict`` gets, for each key of each block, these two and the
-    first and last doc_id over all blocks.
+    ``keys_of`` gives a block's sorted distinct keys and arrays of 64-bit integers
+    that belong to them.  ``verdict`` gets those of all blocks, ordered by key, after
+    two arrays: where each distinct key begins and how many blocks hold it.
     """
-    shards = shuffle_partitions(blocks.sparkSession)
+    # Several shards a partition: a task judges them one after another and holds one at a time.
+    shards = SHARDS_PER_PARTITION * shuffle_partitions(blocks.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            keys, first, last = keys_of(unpack(row["doc_ids"], row["sizes"], row["data"]))
+            keys, *values = keys_of(row)
             bounds = shard_bounds(keys, shards)
-            parts = [[planes(p) for p in np.split(x, bounds)] for x in (keys, first, last - first)]
+            parts = [[planes(p) for p in np.split(x, bounds)] for x in (keys, *values)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(shards), pa.int32()), pa.array([row["block"]] * shards, pa.int64()),
-                 *(pa.array(p, pa.binary()) for p in parts)], names=["shard", "block", "keys", "first", "span"])
-
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [from_planes(k, np.uint64) for k in rows["keys"]]
-        keys = np.concatenate(parts)
-        first = np.concatenate([from_planes(x, np.int64) for x in rows["first"]])
-        last = first + np.concatenate([from_planes(x, np.int64) for x in rows["span"]])
-        flags = np.zeros(len(keys), dtype=bool)
-        if len(keys):
-            order = np.argsort(keys, kind="stable")
-            starts = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-            times = np.diff(np.append(starts, len(keys)))
-            flags[order] = verdict(first[order], last[order], np.repeat(np.minimum.reduceat(first[order], starts), times),
-                                   np.repeat(np.maximum.reduceat(last[order], starts), times))
-        ends = np.cumsum([len(p) for p in parts])
-        return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "size": [len(p) for p in parts],
-                             "bits": [np.packbits(f).tobytes() for f in np.split(flags, ends[:-1])]})
-
-    answers = blocks.mapInArrow(send, "shard int, block long, keys binary, first binary, span binary").where(
-        "length(keys) > 0").groupBy("shard").applyInPandas(judge, "block long, shard int, size int, bits binary")
+                 pa.array(parts[0], pa.binary()), pa.array(list(zip(*parts[1:])), pa.list_(pa.binary()))],
+                names=["shard", "block", "keys", "values"])
+
+    def judge(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([from_planes(k.as_buffer(), np.uint64) for k in rows["keys"]])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        times = np.diff(np.append(starts, len(keys)))
+        sizes = [len(k.as_buffer()) // 8 for k in rows["keys"]]
+        del keys
+        values = [np.concatenate([from_planes(row[i].as_buffer(), np.int64) for row in rows["values"]])[order]
+                  for i in range(len(rows["values"][0]))]
+        flags = np.zeros(len(order), dtype=bool)
+        flags[order] = verdict(starts, times, *values)
+        return pa.table({"block": rows["block"], "shard": rows["shard"], "size": pa.array(sizes, pa.int32()),
+                         "bits": pa.array([np.packbits(f).tobytes() for f in np.split(flags, np.cumsum(sizes)[:-1])], pa.binary())})
+
+    answers = blocks.mapInArrow(send, "shard int, block long, keys binary, values array<binary>").where(
+        "length(keys) > 0").groupBy("shard").applyInArrow(judge, "block long, shard int, size int, bits binary")
     return answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "size", "bits"))).alias("flags"))
 
 

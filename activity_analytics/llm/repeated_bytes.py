@@ -92,6 +92,10 @@ def first_holders(contents: dict[bytes, int], length: int) -> np.ndarray:
     return holder[left >= length]
 
 
+def in_several_documents(starts: np.ndarray, times: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.repeat(np.minimum.reduceat(first, starts) < np.maximum.reduceat(last, starts), times)
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept, the remaining bytes.
 
@@ -163,8 +167,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     blocks = text_blocks(docs)
     # A suffix array takes about a hundred times its text, so a shard gets the passages of a few blocks' worth of text.
     shards = max(shuffle_partitions(docs.sparkSession), blocks.count() // BLOCKS_PER_SHARD)
-    shared = judge_keys(blocks, lambda block: Passages(block, length).keys(),
-                        lambda first, last, least, most: least < most)
+    shared = judge_keys(blocks, lambda row: Passages(unpack(row["doc_ids"], row["sizes"], row["data"]), length).keys(),
+                        in_several_documents)
     shared = saved(shared, "shared-anchors")
     passages = blocks.join(shared, "block", "left").mapInArrow(
         send, "shard int, block long, sizes array<int>, first array<long>, anchors array<long>, data binary")

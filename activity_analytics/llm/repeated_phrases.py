@@ -92,9 +92,13 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     doc_id.  Null, empty and shorter texts lose nothing.  doc_id must be unique.
     """
 
-    def keys_of(block: Block):
+    def keys_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        block = unpack(row["doc_ids"], row["sizes"], row["data"])
         phrases = Phrases(block, window)
-        return phrases.keys, block.doc_ids[phrases.first], block.doc_ids[phrases.first]
+        return phrases.keys, block.doc_ids[phrases.first]
+
+    def has_earlier(starts: np.ndarray, times: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(first, starts), times) < first
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -108,7 +112,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                   for words, c in zip(phrases.words, covered)], pa.string())})
 
     blocks = text_blocks(docs)
-    flags = judge_keys(blocks, keys_of, lambda first, last, least, most: least < first)
+    flags = judge_keys(blocks, keys_of, has_earlier)
     return blocks.join(flags, "block", "left").mapInArrow(
         clean, "doc_id long, n_words long, n_removed long, kept string")
 
@@ -119,13 +123,15 @@ def without_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame
     A text that loses nothing stays exactly as it is.  ``n_chars``, where there is one, follows the text.
     """
     changed = saved(remove_repeated_phrases(docs, window).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), "kept"), "cut-texts")
-    text = F.coalesce("kept", "text")
-    out = docs.join(changed, docs["doc_id"] == changed["_id"], "left").where("kept IS NULL OR kept != ''")
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("kept").isNotNull(), F.length("kept").cast(
-            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.withColumn("text", text).select(docs.columns)
+        F.struct("doc_id", "kept").alias("cut")), "cut-texts").alias("changed")
+    kept = F.col("changed.cut.kept")
+    columns = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    columns["text"] = F.coalesce(kept, columns["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(kept.isNotNull(), F.length(kept)).otherwise(columns["n_chars"]).cast(
+            docs.schema["n_chars"].dataType)
+    return docs.alias("docs").join(changed, F.col("docs.doc_id") == F.col("changed.cut.doc_id"), "left").where(
+        kept.isNull() | (kept != "")).select(*(value.alias(c) for c, value in columns.items()))
 
 
 def documents_without_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
