@@ -10,7 +10,7 @@ import duckdb
 
 from activity_analytics import SEPARATOR
 
-TABLES = ("activity", "activity_contact", "contact", "email", "address", "export_files", "report_store")
+TABLES = ("activity", "activity_contact", "contact", "email", "address", "export_files", "report_store", "report_build")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
