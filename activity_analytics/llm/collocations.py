@@ -20,14 +20,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.blocks import BLOCK_BYTES, judge_keys, read_flags
+from activity_analytics.llm.blocks import judge_keys, read_flags
 from activity_analytics.llm.hashing import BASE, mix, word_hashes
 from activity_analytics.llm.storage import saved, shuffle_partitions
 
+BLOCK_BYTES, HELD_BYTES = 1 << 22, 1 << 24
 BREAK = b"\xff"
 """Stands between pieces; no UTF-8 text holds this byte."""
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
@@ -39,7 +41,7 @@ def language_blocks(docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         held: dict[str, list[bytes]] = {}
-        size = 0
+        sizes: dict[str, int] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rest = (text.as_py() or "").encode().translate(NORMAL)
@@ -47,23 +49,25 @@ def language_blocks(docs: DataFrame) -> DataFrame:
                     cut = rest.find(BREAK, BLOCK_BYTES) if len(rest) > BLOCK_BYTES else -1
                     part, rest = (rest, b"") if cut < 0 else (rest[:cut], rest[cut + 1:])
                     held.setdefault(lang, []).append(part)
-                    size += len(part)
-                    if size >= BLOCK_BYTES:
-                        yield packed(number, held)
-                        number, held, size = number + len(held), {}, 0
-        if held:
-            yield packed(number, held)
-
-    def packed(number: int, held: dict[str, list[bytes]]) -> pa.RecordBatch:
-        texts = [BREAK.join(parts).replace(BREAK, b" " + BREAK + b" ") for parts in held.values()]
+                    sizes[lang] = sizes.get(lang, 0) + len(part)
+                    if sizes[lang] >= BLOCK_BYTES or sum(sizes.values()) >= HELD_BYTES:
+                        largest = max(sizes, key=sizes.__getitem__)
+                        yield packed(number, largest, held.pop(largest))
+                        number += 1
+                        del sizes[largest]
+        for lang, parts in held.items():
+            yield packed(number, lang, parts)
+            number += 1
+
+    def packed(number: int, lang: str, parts: list[bytes]) -> pa.RecordBatch:
+        text = BREAK.join(parts).replace(BREAK, b" " + BREAK + b" ")
         return pa.RecordBatch.from_pydict({
-            "block": pa.array(range(number, number + len(held)), pa.int64()), "lang": pa.array(list(held), pa.string()),
-            "n_words": pa.array([len(t.split()) - t.count(BREAK) for t in texts], pa.int64()),
-            "size": pa.array(map(len, texts), pa.int64()),
-            "data": pa.array([pa.compress(t, codec="zstd", asbytes=True) if t else b"" for t in texts], pa.binary())})
+            "block": pa.array([number], pa.int64()), "lang": pa.array([lang], pa.string()),
+            "n_words": pa.array([len(text.split()) - text.count(BREAK)], pa.int64()),
+            "data": pa.array([zstandard.compress(text)], pa.binary())})
 
     return saved(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        build, "block long, lang string, n_words long, size long, data binary"), "language-blocks")
+        build, "block long, lang string, n_words long, data binary"), "language-blocks")
 
 
 def distinct_rows(columns: list[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +86,7 @@ class Phrases:
     """The distinct words and phrases of a block, each with a hash, its word numbers and its count."""
 
     def __init__(self, row: dict, longest: int):
-        data = pa.decompress(row["data"], decompressed_size=row["size"], codec="zstd", asbytes=True) if row["size"] else b""
-        words = np.array([BREAK, *data.split()], dtype=object)  # the break has number 0
+        words = np.array([BREAK, *zstandard.decompress(row["data"]).split()], dtype=object)  # the break has number 0
         numbers, self.words = pd.factorize(words)
         hashes = word_hashes(list(self.words))
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -119,37 +122,34 @@ def merged_stripes(blocks: DataFrame, longest: int, min_count: int) -> DataFrame
         for row in (r for batch in batches for r in batch.to_pylist()):
             phrases = Phrases(row, longest)
             frequent = read_flags(row["flags"])[phrases.phrase_keys()[2]]
-            stripes = []
             for n, (keys, places, counts) in phrases.by_length.items():
                 if n > 1:
                     mine, frequent = frequent[:len(keys)], frequent[len(keys):]
                     keys, places, counts = keys[mine], places[mine], counts[mine]
                 shard = (keys % np.uint64(shards)).astype(np.int32)
                 order = np.argsort(shard, kind="stable")  # within a shard, the phrases of a prefix stay together
-                shard, places, counts = shard[order], places[order], counts[order]
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (shard[1:] != shard[:-1]) | (places[1:, :-1] != places[:-1, :-1]).any(axis=1)
-                starts = np.flatnonzero(new)
-                prefixes = [b" ".join(p) for p in phrases.words[places[starts, :-1]]] if n > 1 else [b""] * len(starts)
-                stripes.append(pa.table({
-                    "shard": pa.array(shard[starts]), "prefix": pa.array(prefixes, pa.binary()),
-                    "next": pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32),
-                                                     pa.array(phrases.words[places[:, -1]], pa.binary())),
-                    "counts": pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), pa.array(counts))}))
-            together = pa.concat_tables(stripes).sort_by("shard").combine_chunks()
-            if not len(together):
-                continue
-            shard = together["shard"].to_numpy()
-            starts = np.flatnonzero(np.diff(shard, prepend=-1))
-            offsets = np.append(starts, len(shard)).astype(np.int32)
-            columns = {c: pa.ListArray.from_arrays(offsets, _whole(together[c])) for c in ("prefix", "next", "counts")}
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([row["lang"]] * len(starts), pa.string()), "shard": pa.array(shard[starts]), **columns})
+                bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+                parts = [(s, order[i:j]) for s, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([row["lang"]] * len(parts), pa.string()), "shard": pa.array([s for s, _ in parts], pa.int32()),
+                    "stripes": pa.array([packed(phrases.words[places[p]], counts[p]) for _, p in parts], pa.list_(pa.binary()))})
+
+    def packed(phrases: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """Stripes as their prefixes, the number of next words of each, these words and their counts."""
+        new = np.ones(len(phrases), dtype=bool)
+        new[1:] = (phrases[1:, :-1] != phrases[:-1, :-1]).any(axis=1)
+        starts = np.flatnonzero(new)
+        prefixes = b"\n".join(map(b" ".join, phrases[starts, :-1]))
+        sizes = np.diff(np.append(starts, len(phrases)))
+        return [zstandard.compress(part) for part in (
+            prefixes, sizes.astype(np.uint32).tobytes(), b"\n".join(phrases[:, -1]), counts.astype(np.uint32).tobytes())]
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        prefix, following, counts = (_whole(rows[c]).flatten() for c in ("prefix", "next", "counts"))
-        merged = pa.table({"prefix": prefix.take(following.value_parent_indices()), "next": following.flatten(),
-                           "n": counts.flatten()}).group_by(["prefix", "next"]).aggregate([("n", "sum")])
+        parts = [[zstandard.decompress(part.as_buffer()) for part in row] for row in rows["stripes"]]
+        prefix, following = (pa.array([w for part in parts for w in part[i].split(b"\n")], pa.binary()) for i in (0, 2))
+        sizes, counts = (np.frombuffer(b"".join(part[i] for part in parts), np.uint32) for i in (1, 3))
+        merged = pa.table({"prefix": prefix.take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), "next": following,
+                           "n": counts.astype(np.int64)}).group_by(["prefix", "next"]).aggregate([("n", "sum")])
         merged = merged.filter(pc.greater_equal(merged["n_sum"], min_count))
         return pa.table({"lang": pa.array([key[0].as_py()] * len(merged), pa.string()),
                          "prefix": merged["prefix"].cast(pa.string()), "next": merged["next"].cast(pa.string()),
@@ -157,15 +157,11 @@ def merged_stripes(blocks: DataFrame, longest: int, min_count: int) -> DataFrame
 
     flags = judge_keys(blocks, lambda row: Phrases(row, longest).phrase_keys()[:2], is_frequent)
     stripes = blocks.join(flags, "block", "left").mapInArrow(
-        send, "lang string, shard int, prefix array<binary>, next array<array<binary>>, counts array<array<long>>")
+        send, "lang string, shard int, stripes array<binary>")
     return saved(stripes.groupBy("lang", "shard").applyInArrow(
         merge, "lang string, prefix string, next string, n long"), "stripes")
 
 
-def _whole(column: pa.ChunkedArray) -> pa.Array:
-    return column.chunk(0) if column.num_chunks == 1 else pa.concat_arrays(column.chunks)
-
-
 def _joined(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
