@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -86,8 +85,9 @@ class Phrases:
     """The distinct words and phrases of a block, each with a hash, its word numbers and its count."""
 
     def __init__(self, row: dict, longest: int):
-        words = np.array([BREAK, *zstandard.decompress(row["data"]).split()], dtype=object)  # the break has number 0
-        numbers, self.words = pd.factorize(words)
+        # The break has number 0.
+        words = pa.array([BREAK, *zstandard.decompress(row["data"]).split()], pa.binary()).dictionary_encode()
+        numbers, self.words = words.indices.to_numpy().astype(np.int64), words.dictionary.to_numpy(zero_copy_only=False)
         hashes = word_hashes(list(self.words))
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         whole = np.ones(len(numbers), dtype=bool)
@@ -132,17 +132,17 @@ def merged_stripes(blocks: DataFrame, longest: int, min_count: int) -> DataFrame
                 parts = [(s, order[i:j]) for s, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([row["lang"]] * len(parts), pa.string()), "shard": pa.array([s for s, _ in parts], pa.int32()),
-                    "stripes": pa.array([packed(phrases.words[places[p]], counts[p]) for _, p in parts], pa.list_(pa.binary()))})
+                    "stripes": pa.array([packed(phrases.words, places[p], counts[p]) for _, p in parts], pa.list_(pa.binary()))})
 
-    def packed(phrases: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    def packed(words: np.ndarray, places: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """Stripes as their prefixes, the number of next words of each, these words and their counts."""
-        new = np.ones(len(phrases), dtype=bool)
-        new[1:] = (phrases[1:, :-1] != phrases[:-1, :-1]).any(axis=1)
+        new = np.ones(len(places), dtype=bool)
+        new[1:] = (places[1:, :-1] != places[:-1, :-1]).any(axis=1)
         starts = np.flatnonzero(new)
-        prefixes = b"\n".join(map(b" ".join, phrases[starts, :-1]))
-        sizes = np.diff(np.append(starts, len(phrases)))
+        prefixes = b"\n".join(map(b" ".join, words[places[starts, :-1]]))
+        sizes = np.diff(np.append(starts, len(places)))
         return [zstandard.compress(part) for part in (
-            prefixes, sizes.astype(np.uint32).tobytes(), b"\n".join(phrases[:, -1]), counts.astype(np.uint32).tobytes())]
+            prefixes, sizes.astype(np.uint32).tobytes(), b"\n".join(words[places[:, -1]]), counts.astype(np.uint32).tobytes())]
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         parts = [[zstandard.decompress(part.as_buffer()) for part in row] for row in rows["stripes"]]
