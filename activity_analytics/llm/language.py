@@ -16,7 +16,9 @@ BINS = 1 << 15
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
 LIMIT_DOCUMENTS = 1_000
-LIMIT_CHARACTERS = 2_000
+"""About so many whole texts set the limits below which a text is in no known language."""
+PART = 1 << 20
+"""Characters of a text, or numbers of a batch, that are worked on at once."""
 DOUBT = 5.0
 """A text is rejected only if its log-likelihood lies this far below the limit, so one odd word is no reason."""
 NOT_LETTERS = re.compile("[\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -29,6 +31,16 @@ def trigram_bins(text: str) -> np.ndarray:
     return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(32 - 15)
 
 
+def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bins that a text fills, in order, and how often; long texts are counted in parts."""
+    if len(text) <= PART:
+        return np.unique(trigram_bins(text), return_counts=True)
+    text, counts = f" {text} ", np.zeros(BINS, dtype=np.int64)
+    for at in range(0, len(text) - 2, PART):
+        counts += np.bincount(trigram_bins(text[at:at + PART + 2])[1:-1], minlength=BINS)
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
 def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
@@ -40,13 +52,27 @@ class LanguageModel:
     log_prob: np.ndarray
     """One row per bin, one column per language."""
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most probable language and its posterior; ``und`` and 0 without letters."""
-        if not self.languages or not has_letter(text):
-            return UNDETERMINED, 0.0
-        log_odds = self.log_prior + self.log_prob[trigram_bins(text)].sum(axis=0, dtype=np.float64)
-        best = int(np.argmax(log_odds))
-        return self.languages[best], float(1 / np.exp(log_odds - log_odds[best]).sum())
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The most probable language of each text and its posterior; ``und`` and 0 without letters."""
+        found = [(UNDETERMINED, 0.0)] * len(texts)
+        batch: list[tuple[int, np.ndarray, np.ndarray]] = []
+        cells = 0
+        for i, text in enumerate(texts):
+            if self.languages and has_letter(text):
+                batch.append((i, *trigram_counts(text)))
+                cells += len(batch[-1][1]) * len(self.languages)
+            if batch and (cells > PART or i == len(texts) - 1):
+                for (row, *_), odds in zip(batch, self._log_odds(batch)):
+                    best = int(np.argmax(odds))
+                    found[row] = self.languages[best], float(1 / np.exp(odds - odds[best]).sum())
+                batch, cells = [], 0
+        return found
+
+    def _log_odds(self, batch: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The sparse rows of trigram counts times the matrix of log-probabilities."""
+        bins, counts = (np.concatenate(part) for part in list(zip(*batch))[1:])
+        starts = np.cumsum([0] + [len(b) for _, b, _ in batch[:-1]])
+        return self.log_prior + np.add.reduceat(self.log_prob[bins] * counts[:, None].astype(np.float64), starts)
 
     def evidence(self, text: str, language: str) -> np.ndarray:
         """The log-likelihood of each trigram of the text's words; digits and ASCII marks say nothing about a language."""
@@ -89,16 +115,21 @@ def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Langu
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if has_letter(text):
-                    counts.setdefault(lang, np.zeros(BINS, dtype=np.int64))
-                    counts[lang] += np.bincount(trigram_bins(text), minlength=BINS)
+                    bins, times = trigram_counts(text)
+                    counts.setdefault(lang, np.zeros(BINS, dtype=np.int64))[bins] += times
                     documents[lang] = documents.get(lang, 0) + 1
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array(list(counts), pa.string()),
             "documents": pa.array([documents[x] for x in counts], pa.int64()),
             "counts": pa.array([x.tobytes() for x in counts.values()], pa.binary())})
 
-    parts = labelled.repartition(8).mapInArrow(count, "lang string, documents long, counts binary").collect()
-    languages = sorted({p.lang for p in parts})
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_buffer(), dtype=np.int64) for c in parts["counts"])
+        return pa.table({"lang": parts["lang"][:1], "documents": [sum(parts["documents"].to_pylist())], "counts": [total.tobytes()]})
+
+    schema = "lang string, documents long, counts binary"
+    parts = labelled.repartition(8).mapInArrow(count, schema).groupBy("lang").applyInArrow(add, schema).collect()
+    languages = sorted(p.lang for p in parts)
     counts = np.ones((BINS, len(languages)))
     documents = np.zeros(len(languages))
     for p in parts:
@@ -118,7 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts):
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
 
     kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, predict("text").alias("_predicted")).select(
@@ -145,16 +176,21 @@ def evidence_limits(model: LanguageModel, labelled: DataFrame) -> dict[str, floa
     and what the same texts reach with their letters shuffled.  A language
     without such texts must explain a text better than chance does.
     """
-    usable = labelled.where(F.col("lang").isin(model.languages)).select(
-        F.substring("text", 1, LIMIT_CHARACTERS).alias("text"), "lang")
-    sample = sampled(usable, LIMIT_DOCUMENTS)[0].collect()  # a bounded number of short texts
-    rng = np.random.default_rng(0)
+    usable = labelled.where(F.col("lang").isin(model.languages) & F.col("text").isNotNull()).select("text", "lang")
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("real double, shuffled double")
+    def reach(texts, languages):
+        means = []
+        for text, lang in zip(texts, languages):
+            mixed = "".join(np.random.default_rng(0).permutation(list(text)))
+            means.append([float(shared.value.evidence(t, lang).mean()) if has_letter(t) else None for t in (text, mixed)])
+        return pd.DataFrame(means, columns=["real", "shuffled"], dtype=float)
+
+    sample = sampled(usable, LIMIT_DOCUMENTS)[0].select("lang", reach("text", "lang").alias("reached"))
     reached: dict[str, list[tuple[float, float]]] = {}
-    for row in sample:
-        if has_letter(row.text):
-            shuffled = "".join(rng.permutation(list(row.text)))
-            reached.setdefault(row.lang, []).append(
-                tuple(float(model.evidence(t, row.lang).mean()) for t in (row.text, shuffled)))
+    for row in sample.where("reached.real IS NOT NULL AND NOT isnan(reached.real)").collect():  # two numbers for each text
+        reached.setdefault(row.lang, []).append(tuple(row.reached))
     return {lang: float(np.median(reached[lang], axis=0).mean()) if lang in reached else -float(np.log(BINS))
             for lang in model.languages}
 
@@ -171,15 +207,14 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     limits = evidence_limits(model, docs.where(held)) if model.languages else {}
     shared = docs.sparkSession.sparkContext.broadcast((model, limits))
 
-    def is_known(text: str | None) -> bool:
-        model, limits = shared.value
-        if not limits or not has_letter(text):
-            return has_letter(text)
-        language, _ = model.predict(text)
-        return float((model.evidence(text, language) - limits[language]).sum(dtype=np.float64)) >= -DOUBT
-
     @F.pandas_udf("boolean")
     def known(texts):
-        return pd.Series([is_known(t) for t in texts], dtype=bool)
+        model, limits = shared.value
+        if not limits:
+            return texts.map(has_letter).astype(bool)
+        return pd.Series([
+            language != UNDETERMINED
+            and float((model.evidence(text, language) - limits[language]).sum(dtype=np.float64)) >= -DOUBT
+            for text, (language, _) in zip(texts, model.predict(texts.tolist()))], dtype=bool)
 
     return docs.where(known("text"))

@@ -1,9 +1,10 @@
 """Exact token counts, stored for every prefix of a text.
 
 Words are encoded one by one, so the count of a prefix is that of the words
-before plus that of the word it ends in.  Inside a word, a prefix shares its
-tokens with the whole word up to the last place where both encodings agree.
-Truncation and budget questions are then lookups.
+before plus that of the word it ends in.  Inside a word, the last token of a
+prefix is the only one that ends there and does not merge with the last token before it.  So
+each count is one more than that of a shorter prefix.  Truncation and budget questions
+are then lookups.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -31,8 +33,12 @@ class WordSteps(dict):
     def __init__(self, encoder: Encoder):
         super().__init__()
         self._encoder = encoder
-        self._joins = lru_cache(maxsize=1 << 18)(self._stay_apart)
-        self._encode_rest = lru_cache(maxsize=1 << 17)(encoder.encode_word)  # mostly parts of one token
+        self._follows = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self._tokens = ahocorasick.Automaton()
+        for number, token in enumerate(encoder.token_bytes):
+            if token and number not in encoder.special.values():
+                self._tokens.add_word(token.decode("latin-1"), (number, len(token)))
+        self._tokens.make_automaton()
 
     def __missing__(self, word: str) -> bytes:
         counts = self._prefix_counts(word)
@@ -46,34 +52,23 @@ class WordSteps(dict):
     def total(self, word: str) -> int:
         return int(np.frombuffer(self[word], np.int16).sum(dtype=np.int64))
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        tokens = self._encoder.token_bytes
-        return self._encoder.encode_word(tokens[left] + tokens[right]) == [left, right]
+    def _stay_apart(self, left: int | None, right: int) -> bool:
+        """Whether the bytes of two tokens, or of one at the beginning, are encoded as these."""
+        tokens = [right] if left is None else [left, right]
+        return self._encoder.encode_word(b"".join(self._encoder.token_bytes[t] for t in tokens)) == tokens
 
     def _prefix_counts(self, word: str) -> list[int]:
         if word in ("'re", "'ve", "'ll"):  # without its last letter, the apostrophe is a word of its own
             return [1, 2, len(self._encoder.encode_word(word.encode()))]
         data = word.encode("utf-8")
-        tokens = self._encoder.encode_word(data)
-        starts = [0]
-        for token in tokens:
-            starts.append(starts[-1] + len(self._encoder.token_bytes[token]))
-        counts, end, at = [], 0, 0
-        for char in word:
-            end += 1 if char < "\x80" else len(char.encode("utf-8"))
-            while starts[at + 1] < end:
-                at += 1
-            if starts[at + 1] == end:
-                counts.append(at + 1)
-                continue
-            # Tokens are the encoding of their bytes if each two neighbours are.
-            kept = at
-            rest = self._encode_rest(data[starts[kept]:end])
-            while kept and not self._joins(tokens[kept - 1], rest[0]):
-                kept -= 1
-                rest = self._encode_rest(data[starts[kept]:end])
-            counts.append(kept + len(rest))
-        return counts
+        counts: list[int] = [0] * (len(data) + 1)
+        last: list[int | None] = [None] * (len(data) + 1)
+        for at, (token, size) in self._tokens.iter(data.decode("latin-1")):
+            if not counts[at + 1] and self._follows(last[at + 1 - size], token):
+                counts[at + 1], last[at + 1] = counts[at + 1 - size] + 1, token
+        if len(data) == len(word):
+            return counts[1:]
+        return [n for n, following in zip(counts[1:], [*data[1:], 0]) if following & 0xC0 != 0x80]
 
 
 @lru_cache(maxsize=2)

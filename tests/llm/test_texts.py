@@ -8,6 +8,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +51,10 @@ def test_a_long_run_of_spaces_is_encoded(tokenizer):
     text = "a" + " " * 1_000_000 + "b<|endoftext|>"
     ids = encoder(read_definition(default_tokenizer())).encode(text)
     assert ids.dtype == "uint32" and ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    table = token_counts.PrefixCounts(text, read_definition(default_tokenizer()))
+    assert table.total == len(ids)
+    for end in (2, 77, 500_000, 1_000_001, 1_000_002):
+        assert table.count_at(end) == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
 
 
 def test_packing_keeps_every_token_once(docs, texts, no_docs, tokenizer):
@@ -92,10 +97,24 @@ def test_language_on_held_out_documents(spark, no_docs):
     model = language.train(docs.where(~held))
     right = language.identify(docs.where(held), model).select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")))
     assert right.first()[0] > 0.98
-    assert model.predict(None) == model.predict("12 ?!") == ("und", 0.0)
+    assert model.predict([None, "12 ?!"]) == [("und", 0.0)] * 2
     assert language.with_known_language(no_docs).count() == 0
 
 
+def test_language_scores_match_a_plain_sum(monkeypatch):
+    rng = np.random.default_rng(4)
+    table = rng.dirichlet(np.ones(language.BINS), 3).T
+    model = language.LanguageModel(["a", "b", "c"], np.log([0.5, 0.3, 0.2]), np.log(table).astype(np.float32))
+    texts = ["x", "Ein Satz.", None, "ab " * 50, "".join(rng.choice(list("abc défg"), 5000))]
+    odds = {t: model.log_prior + sum(model.log_prob[b].astype(float) for b in language.trigram_bins(t)) for t in texts if t}
+    for part in (1 << 20, 700):  # whole texts, and texts counted in parts
+        monkeypatch.setattr(language, "PART", part)
+        for text, (lang, score) in zip(texts, model.predict(texts)):
+            if text:
+                assert lang == model.languages[int(np.argmax(odds[text]))]
+                assert score == pytest.approx(1 / np.exp(odds[text] - odds[text].max()).sum())
+
+
 def test_rare_languages_are_learnt_from_a_large_table(spark):
     rows = [(f"common text {i}", "common") for i in range(3000)] + [(f"rare {i} {i % 30}", f"rare{i % 30}") for i in range(90)]
     model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_documents=300)
