@@ -84,10 +84,14 @@ def compact_to_timestamp(text: Column) -> Column:
     )
 
 
-def dashed_to_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text into a zone-less time, NULL unless valid."""
+def dashed_to_timestamp(text: Column, fraction: bool = False) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text into a zone-less time, NULL unless valid.
+
+    With ``fraction``, up to six decimals of a second may follow and are kept.
+    """
+    decimals = r"(\.[0-9]{1,6})?" if fraction else ""
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        _make_ntz(_field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2),
-                  _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)),
+        text.rlike(rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{decimals}\z"),
+        _make_ntz(_field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2), _field(text, 12, 2),
+                  _field(text, 15, 2), F.substring(text, 18, 9).try_cast("decimal(8,6)")),
     )

@@ -59,3 +59,9 @@ def fold_key(text: Column) -> Column:
 def name_key(text: Column) -> Column:
     """Key equal for names differing only by case, accents or outer white space."""
     return _name_key_udf(text)
+
+
+def email_key(email: Column) -> Column:
+    """Key equal for addresses differing only by case or outer white space; NULL unless ``name@host``."""
+    trimmed = F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+    return F.when(trimmed.rlike(r"^[^@]+@[^@]+$"), trimmed)

@@ -6,12 +6,15 @@ defaults a routine run uses; windows are ``yyyyMMdd`` day strings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, custom_sql, detail, exports, quality, refresh, reports, trends, versions
+from activity_analytics.plans import contacts, custom_sql, detail, duplicates, exports, pages, quality, refresh, reports, trends, versions
+from activity_analytics.sources.daily import DailyTable
 from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
@@ -115,6 +118,52 @@ def report_diff_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.parquet(f"{data_dir}/report_old.parquet"), spark.read.parquet(f"{data_dir}/report_new.parquet"))
 
 
+def report_changed_days_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the older report by day, then bring it to the newer one by writing only the days that differ."""
+    old, new = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("report_old", "report_new"))
+    table = DailyTable(spark, root or fresh_folder(spark, "daily-report"), old.schema, "civicrm_activity_activity_date_time")
+    if not table.folders():
+        versions.refresh_changed_days(table, old)
+    return versions.refresh_changed_days(table, new)
+
+
+def exported_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which earlier exports reported an activity, and from when to when."""
+    return versions.exported_report_history(Tables(spark, data_dir).export_files)
+
+
+# ---------------------------------------------------------------- duplicate contacts
+
+
+def contact_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of contacts to merge, as they share a name and an email address, with both as evidence."""
+    t = Tables(spark, data_dir)
+    return duplicates.contact_merge_candidates(t.contact, t.email, t.signup)
+
+
+def merged_participant_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participant links with duplicate contacts merged, so that reports name each person once."""
+    t = Tables(spark, data_dir)
+    return duplicates.merged_participant_links(t.activity_contact, t.contact, t.email, t.signup)
+
+
+# ---------------------------------------------------------------- pages
+
+
+def report_page_index(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                      size: int = 50, types=REPORTED_TYPES) -> DataFrame:
+    """The activity ids at which each page of the report begins and ends."""
+    acts = filters.qualifying(Tables(spark, data_dir).activity, *day_window(start, end), types)
+    return pages.page_index(acts, size)
+
+
+def indexed_report_page(spark: SparkSession, data_dir: str, index: DataFrame, page_no: int, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END, types=REPORTED_TYPES) -> DataFrame:
+    """The report rows of any page of a stored ``report_page_index``, reading only that page's range of ids."""
+    activity, *others = _report_inputs(spark, data_dir)
+    return reports.activity_report(pages.of_page(activity, index, page_no), *others, *day_window(start, end), types)
+
+
 # ---------------------------------------------------------------- selections
 
 
@@ -383,6 +432,30 @@ def approx_list_size_quantiles(spark: SparkSession, data_dir: str, start: str =
     return trends.approx_list_size_quantiles(t.activity, t.activity_contact, t.contact, lo, hi)
 
 
+def trailing_windows(first: dt.date, last: dt.date, lengths=(7, 30, 365)) -> list[tuple[dt.date, dt.date]]:
+    """For every day of a range, the windows of so many days that end with it."""
+    days = (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+    return [(day - dt.timedelta(days=n - 1), day) for day in days for n in lengths]
+
+
+def overlapping_window_counts(spark: SparkSession, data_dir: str, windows=None) -> DataFrame:
+    """Report rows and distinct participating contacts of many overlapping windows, in one pass over the tables.
+
+    ``windows`` are pairs of a first and a last day; by default the week, month and year up to every day.
+    """
+    if windows is None:
+        windows = trailing_windows(*day_window(LONG_START, LONG_END))
+    t = Tables(spark, data_dir)
+    table = spark.createDataFrame([day_window(*w) for w in windows], "window_start date, window_end date")
+    return trends.overlapping_window_counts(t.activity, t.activity_contact, t.contact, table)
+
+
+def contact_retention(spark: SparkSession, data_dir: str, start: str = LONG_START, end: str = LONG_END) -> DataFrame:
+    """How many of the contacts first reached in a month are reached again in each later month."""
+    t = Tables(spark, data_dir)
+    return trends.contact_retention(t.activity, t.activity_contact, t.contact, *day_window(start, end))
+
+
 # ---------------------------------------------------------------- CSV files
 
 
@@ -428,6 +501,17 @@ def import_csv_path(spark: SparkSession, path: str, staging: str, quarantine: st
     return exports.load_export_files(spark, exports.csv_files_at(spark, path), staging, quarantine)
 
 
+def single_file_import(spark: SparkSession, data_dir: str, start: str = LONG_START, end: str = LONG_END,
+                       output: str | None = None) -> DataFrame:
+    """Export the report to one CSV file, ordered by activity, and import that file by many tasks.
+
+    The file, the staging table and the quarantine are folders in ``output``, a fresh one by default.
+    """
+    root = output or fresh_folder(spark, "single-file")
+    exports.write_csv(activity_report(spark, data_dir, start, end), f"{root}/csv", one_file_by="civicrm_activity_id")
+    return exports.load_large_csv(spark, f"{root}/csv", f"{root}/staging", f"{root}/quarantine")
+
+
 def export_file_import(spark: SparkSession, data_dir: str, staging: str | None = None,
                        quarantine: str | None = None) -> DataFrame:
     """Load report-shaped export records into a staging table, quarantining misfits."""

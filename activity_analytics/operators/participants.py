@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_analytics import ASSIGNEE, SOURCE, TARGET
+from activity_analytics.operators.sizes import fits_broadcast
 from activity_analytics.operators.skew import salted_join
 
 ROLES = (ASSIGNEE, SOURCE, TARGET)
@@ -26,13 +27,14 @@ def activity_ids(activities: DataFrame) -> DataFrame:
 def links_of(links: DataFrame, activities: DataFrame, roles: Iterable[int] = ROLES) -> DataFrame:
     """Link rows of the given roles whose activity is in ``activities``; repeats kept.
 
-    Activity ids are unique, so an inner join is the semi-join; it is salted
-    because a bulk mailing can hold a large share of all links.
+    Activity ids are unique, so an inner join is the semi-join.  The ids of a
+    short window are sent to the links, which then need no shuffle.  Otherwise
+    the join is salted, because a bulk mailing can hold a large share of all links.
     """
-    return salted_join(
-        links.where(F.col("record_type_id").isin(list(roles))), activity_ids(activities),
-        "activity_id", "inner", spread_by=F.col("contact_id"), heavy_from=links,
-    )
+    links_in_roles, ids = links.where(F.col("record_type_id").isin(list(roles))), activity_ids(activities)
+    if fits_broadcast(ids):
+        return links_in_roles.join(F.broadcast(ids), "activity_id")
+    return salted_join(links_in_roles, ids, "activity_id", "inner", spread_by=F.col("contact_id"), heavy_from=links)
 
 
 def contact_names(contact: DataFrame) -> DataFrame:

@@ -4,18 +4,18 @@ A single contact (an organisation that files most activities) can hold a large
 share of all participant links.  A plain shuffle join would send every one of
 those links to one task.  ``salted_join`` spreads a key's rows over one salt for each
 ``ROWS_PER_SALT`` of them, by a hash of another column, and repeats the key's
-rows of the small side as often.  The plan is the same at every size.
+rows of the small side as often.  Without such keys it is a plain join, which Spark can
+broadcast and whose partitioning later steps can use.
 
 Rows per key are estimated from a fixed share of the rows, chosen by their
 hash.  The estimate only sets the number of salts.  At most one key per
-``ROWS_PER_SALT`` rows needs more than one.
+``ROWS_PER_SALT`` rows needs more than one, and these enter the plan as a constant.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ROWS_PER_SALT = 1_000_000
 """Rows of a key that one salt (and so one task) receives, roughly."""
@@ -55,14 +55,12 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    schema = T.StructType([
-        T.StructField(key, large.schema[key].dataType), T.StructField("_salts", T.IntegerType())])
-    flags = F.broadcast(large.sparkSession.createDataFrame(
-        key_salts(heavy_from if heavy_from is not None else large, key), schema))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    heavy = key_salts(heavy_from if heavy_from is not None else large, key)
+    if not heavy:
+        return large.join(small, key, how)
+    of_key = F.create_map(*[F.lit(x) for pair in heavy for x in pair])
+    salts = F.coalesce(F.try_element_at(of_key, F.col(key)), F.lit(1))
     spread = spread_by if spread_by is not None else F.col(key)
-    large_salted = large.join(flags, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
-    small_salted = small.join(flags, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    large_salted = large.withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    small_salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return large_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

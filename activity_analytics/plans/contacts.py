@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_analytics import REPORTED_TYPES, TARGET
+from activity_analytics.functions.text import email_key
 from activity_analytics.operators import filters, participants as P
+from activity_analytics.operators.components import linked_by_keys
 from activity_analytics.operators.skew import salted_join
-from activity_analytics.session import checkpoint_root
 
 
 def _participations(activity, links, contact, start, end, types) -> DataFrame:
@@ -100,46 +101,14 @@ def contact_co_participation(activity, links, contact, start: dt.date, end: dt.d
     )
 
 
-def _email_key():
-    trimmed = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    valid = trimmed.rlike(r"^[^@]+@[^@]+$")
-    return F.when(valid, trimmed)
-
-
 def contact_email_clusters(spark: SparkSession, contact: DataFrame, email: DataFrame) -> DataFrame:
-    """Connected components of contacts linked by an equal normalised email.
-
-    Labels are propagated as minimum contact ids, alternating between email
-    keys and contacts, and then shortened by pointer jumping (a contact takes
-    its label's label), so a chain of shared addresses converges in about
-    log2(length) rounds rather than one round per link.  Rounds stop when no
-    label changes.  Each round's labels are checkpointed to the session's
-    checkpoint folder so lineage stays short and a lost executor only
-    recomputes one round.
-    """
-    checkpoint_root(spark)
+    """Connected components of contacts linked by an equal normalised email."""
     edges = (
-        email.select("contact_id", _email_key().alias("key"))
+        email.select("contact_id", email_key(F.col("email")).alias("key"))
         .where(F.col("key").isNotNull())
         .join(contact.select(F.col("id").alias("contact_id")), "contact_id", "left_semi")
-        .distinct()
     )
-    # Only keys shared by two or more contacts connect anything.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    edges = edges.join(shared, "key", "left_semi").checkpoint()
-    labels = edges.select("contact_id").distinct().withColumn("label", F.col("contact_id")).checkpoint()
-    changed = True
-    while changed:  # labels only fall, so this ends
-        with_label = salted_join(edges, labels, "contact_id", "inner", spread_by=F.col("key"))
-        key_label = with_label.groupBy("key").agg(F.min("label").alias("label"))
-        spread = salted_join(edges, key_label, "key", "inner", spread_by=F.col("contact_id"))
-        hooked = spread.groupBy("contact_id").agg(F.min("label").alias("label"))
-        parents = hooked.select(F.col("contact_id").alias("label"), F.col("label").alias("_grand"))
-        new = salted_join(hooked, parents, "label", "left", spread_by=F.col("contact_id")).select(
-            "contact_id", F.least("label", F.coalesce("_grand", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "contact_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+    labels = linked_by_keys(spark, edges, "contact_id", "key")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return salted_join(labels, sizes, "label", spread_by=F.col("contact_id")).select(
         "contact_id", F.col("label").alias("cluster_id"), "size").where(F.col("size") >= 2)

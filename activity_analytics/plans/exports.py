@@ -16,6 +16,7 @@ from activity_analytics.functions.dates import compact_to_timestamp, dashed_to_t
 from activity_analytics.plans.reports import DOWNSTREAM_COLUMNS, DOWNSTREAM_NAMES, REPORT_COLUMNS
 from activity_analytics.sources.csv_files import all_text, read_csv, write_csv
 from activity_analytics.sources.csv_text import csv_records
+from activity_analytics.sources.large_csv import file_records
 
 SNAPSHOT_HEADER = ("civicrm_activity_id", "civicrm_activity_activity_date_time")
 BOM = "﻿"
@@ -110,7 +111,14 @@ def snapshot_timestamp_parse(files: DataFrame) -> DataFrame:
 
 def classified_records(files: DataFrame) -> DataFrame:
     """Data records of report-shaped files in downstream form, with a rejection ``reason`` or NULL."""
-    recs = _data_records(files)
+    return classify(_data_records(files))
+
+
+def classify(recs: DataFrame, fraction: bool = False) -> DataFrame:
+    """``recs`` (file_id, record_no, fields, header) in downstream form, with a rejection ``reason`` or NULL.
+
+    With ``fraction`` a date may have a fraction of a second.
+    """
     is9 = _is_header(F.col("header"), DOWNSTREAM_NAMES)
     is14 = _is_header(F.col("header"), REPORT_COLUMNS)
     recs = recs.where(is9 | is14).where(F.size("fields") > 0)
@@ -126,17 +134,14 @@ def classified_records(files: DataFrame) -> DataFrame:
     vals = {n: value(n) for n in DOWNSTREAM_NAMES}
     typ, status, date = vals["Activity_Type_act"], vals["Activity_Status_act"], vals["Activity_Date_act"]
 
-    def as_int(c: Column) -> Column:
-        return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("int"))
-
     def too_long(c: Column) -> Column:
         return F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))
 
     reason = (
         F.when(F.size("fields") != width, "field_count")
-        .when(as_int(typ).isNull(), "type")
-        .when(as_int(status).isNull(), "status")
-        .when(dashed_to_timestamp(date).isNull(), "date")
+        .when(whole_number(typ).isNull(), "type")
+        .when(whole_number(status).isNull(), "status")
+        .when(dashed_to_timestamp(date, fraction).isNull(), "date")
         .when(too_long(vals["Subject_act"]), "subject_length")
         .when(too_long(vals["Source_Email_act"]) | too_long(vals["Target_Email_act"]), "email_length")
     )
@@ -144,13 +149,38 @@ def classified_records(files: DataFrame) -> DataFrame:
     for n in DOWNSTREAM_NAMES:
         v = vals[n]
         if n in ("Activity_Type_act", "Activity_Status_act"):
-            v = as_int(v)
+            v = whole_number(v)
         elif n == "Activity_Date_act":
-            v = dashed_to_timestamp(v)
+            v = dashed_to_timestamp(v, fraction)
         out.append(v.alias(n))
     return recs.select("file_id", "record_no", reason.alias("reason"), *out)
 
 
+def whole_number(text: Column, dtype: str = "int") -> Column:
+    """A decimal integer's value; NULL for any other text."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(dtype))
+
+
+def report_records(files: DataFrame) -> DataFrame:
+    """Typed records of files in the report's own form: file_id, record_no, written_at and its 14 columns.
+
+    Records of another width, or without a valid activity id, type, status or date, are left out.
+    Text may have any length.
+    """
+    recs = _data_records(files).where(_is_header(F.col("header"), REPORT_COLUMNS) & (F.size("fields") == len(REPORT_COLUMNS)))
+    raw = {c: F.get(F.col("fields"), i) for i, c in enumerate(REPORT_COLUMNS)}
+    types = {"civicrm_activity_id": "bigint", "civicrm_activity_source_record_id": "bigint",
+             "civicrm_activity_activity_type_id": "int", "civicrm_activity_status_id": "int"}
+    typed = {c: whole_number(v, types[c]) if c in types else dashed_to_timestamp(v)
+             if c == "civicrm_activity_activity_date_time" else F.when(v != "", v) for c, v in raw.items()}
+    no_source = raw["civicrm_activity_source_record_id"] == ""
+    rows = recs.select("file_id", "record_no", no_source.alias("no_source"), *[v.alias(c) for c, v in typed.items()])
+    valid = rows.where("no_source OR civicrm_activity_source_record_id IS NOT NULL").dropna(subset=[
+        "civicrm_activity_id", "civicrm_activity_activity_type_id", "civicrm_activity_status_id",
+        "civicrm_activity_activity_date_time"])
+    return valid.drop("no_source").join(files.select("file_id", "written_at"), "file_id")
+
+
 def export_file_import(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the data records of report-shaped files into (loaded, quarantined)."""
     rows = classified_records(files)
@@ -175,6 +205,26 @@ def load_export_files(spark: SparkSession, files: DataFrame, staging: str, quara
     return spark.read.schema(IMPORT_SCHEMA).parquet(staging)
 
 
+def load_large_csv(spark: SparkSession, path: str, staging: str, quarantine: str) -> DataFrame:
+    """Load one report-shaped CSV file of any size into ``staging``, and its misfits into ``quarantine``.
+
+    Many tasks read the file.  ``record_no`` counts its data records from 1.
+    A file without the report's header or without data records raises ``ValueError``.
+    """
+    records = file_records(spark, path)
+    head = [r.fields for r in records.where("record_no < 2").orderBy("record_no").collect()]
+    header = [head[0][0].removeprefix(BOM), *head[0][1:]] if head and head[0] else []
+    if header not in ([*DOWNSTREAM_NAMES], [*REPORT_COLUMNS]):
+        raise ValueError(f"{path} does not begin with the header of a report")
+    if len(head) < 2:
+        raise ValueError(f"{path} has no data records")
+    rows = classify(records.where("record_no > 0").select(
+        F.lit(0).alias("file_id"), "record_no", "fields", F.array(*map(F.lit, header)).alias("header")), fraction=True)
+    rows.where("reason IS NULL").drop("file_id", "reason").write.mode("errorifexists").parquet(staging)
+    rows.where("reason IS NOT NULL").select("record_no", "reason").write.mode("errorifexists").parquet(quarantine)
+    return spark.read.parquet(staging)
+
+
 IMPORT_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("record_no", T.IntegerType())]
     + [T.StructField(n, T.IntegerType() if n in ("Activity_Type_act", "Activity_Status_act")

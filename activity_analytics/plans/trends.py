@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from activity_analytics import REPORTED_TYPES
+from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import ntz
 from activity_analytics.operators import filters, participants as P
 from activity_analytics.operators.skew import salted_join
@@ -107,3 +107,61 @@ def stale_report_days(activity: DataFrame, since: dt.datetime, start: dt.date, e
     modified = filters.day_window(activity, start, end).where(F.col("modified_date") >= ntz(since))
     return modified.groupBy(F.to_date("activity_date_time").alias("report_date")).agg(
         F.count(F.lit(1)).alias("modified_activities"))
+
+
+def overlapping_window_counts(activity: DataFrame, links: DataFrame, contact: DataFrame, windows: DataFrame,
+                              types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
+    """Per window (window_start, window_end, whole days): report rows and distinct participating contacts.
+
+    The tables are read once for all windows.  A contact counts in a window on its
+    first day there, the one whose previous day with an activity lies before the window.  So it is
+    enough to know how many contacts have each combination of a day and a previous
+    day.  There are at most as many as pairs of days, however large the tables are.
+    """
+    windows = windows.select("window_start", "window_end").distinct()
+    covered = windows.select("*", F.explode(F.sequence("window_start", "window_end")).alias("day"))
+    first, last = windows.agg(F.min("window_start"), F.max("window_end")).first()
+    if first is None:
+        return windows.select("*", F.lit(0).cast("long").alias("report_rows"), F.lit(0).cast("long").alias("contacts"))
+    acts = filters.qualifying(activity, first, last, types).select("id", F.to_date("activity_date_time").alias("day"))
+    rows = acts.groupBy("day").agg(F.count(F.lit(1)).alias("report_rows"))
+
+    dated = salted_join(
+        links.where(F.col("record_type_id").isin(list(P.ROLES))).select("activity_id", "contact_id"),
+        acts.withColumnRenamed("id", "activity_id"), "activity_id", spread_by=F.col("contact_id"), heavy_from=links)
+    days = dated.select("contact_id", "day").distinct().join(
+        contact.select(F.col("id").alias("contact_id")), "contact_id", "left_semi")
+    never = F.lit("0001-01-01").cast("date")
+    steps = days.select("day", F.coalesce(F.lag("day").over(Window.partitionBy("contact_id").orderBy("day")), never).alias("before"))
+    pairs = steps.groupBy("day", "before").agg(F.count(F.lit(1)).alias("n"))
+    # How many contacts of a day had their previous day before a window's start: a running sum that meets the starts in order.
+    asked = covered.select("day", F.col("window_start").alias("before")).distinct().withColumn("n", F.lit(0).cast("long"))
+    running = pairs.withColumn("asked", F.lit(0)).unionByName(asked.withColumn("asked", F.lit(1)))
+    so_far = Window.partitionBy("day").orderBy("before", F.desc("asked")).rowsBetween(Window.unboundedPreceding, 0)
+    new = running.withColumn("contacts", F.sum("n").over(so_far)).where("asked = 1").select(
+        "day", F.col("before").alias("window_start"), "contacts")
+    return covered.join(new, ["day", "window_start"]).join(rows, "day", "left").groupBy("window_start", "window_end").agg(
+        F.coalesce(F.sum("report_rows"), F.lit(0)).alias("report_rows"), F.sum("contacts").alias("contacts"))
+
+
+def contact_retention(activity: DataFrame, links: DataFrame, contact: DataFrame, start: dt.date, end: dt.date,
+                      types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
+    """Per cohort of contacts first reached in a month and each month from then on: how many are reached again.
+
+    A contact is reached by being the target of a qualifying activity.
+    """
+    month = F.trunc("activity_date_time", "month")
+    acts = filters.qualifying(activity, start, end, types).select(F.col("id").alias("activity_id"), month.alias("month"))
+    targets = salted_join(links.where(F.col("record_type_id") == TARGET).select("activity_id", "contact_id"), acts, "activity_id",
+                          spread_by=F.col("contact_id"), heavy_from=links)
+    reached = targets.select("contact_id", "month").distinct().join(
+        contact.select(F.col("id").alias("contact_id")), "contact_id", "left_semi")
+    # A contact has at most one row per month, so its window stays small.
+    cohorts = reached.withColumn("cohort_month", F.min("month").over(Window.partitionBy("contact_id"))).groupBy(
+        "cohort_month", "month").agg(F.count(F.lit(1)).alias("reached"))
+    sizes = cohorts.where("month = cohort_month").select("cohort_month", F.col("reached").alias("cohort_size"))
+    grid = sizes.select("*", F.explode(F.sequence(
+        "cohort_month", F.lit(end.replace(day=1)), F.expr("interval 1 month"))).alias("month"))
+    back = F.coalesce("reached", F.lit(0))
+    return grid.join(cohorts, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_size", back.alias("reached"), (back / F.col("cohort_size")).alias("share"))

@@ -55,13 +55,18 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV text with a header to ``path``, replacing earlier content."""
+def write_csv(df: DataFrame, path: str, one_file_by: str | None = None) -> str:
+    """Write ``df`` as CSV text with a header to ``path``, replacing earlier content.
+
+    With ``one_file_by`` all records go into one file, ordered by that column.  One
+    task writes it, record by record, sorting on disk what memory does not hold.
+    """
     header = ",".join(quote_field(c) for c in df.columns)
     first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     line = F.col("value")
     # Rebalancing leaves no empty partition, which would become an empty file.
-    records = csv_lines(df).hint("rebalance").select(
+    lines = csv_lines(df.repartition(1).sortWithinPartitions(one_file_by)) if one_file_by else csv_lines(df).hint("rebalance")
+    records = lines.select(
         F.when(first_in_partition, F.concat(F.lit(header + CRLF), line)).otherwise(line).alias("value"))
     # One file per partition, so that every file starts with the header.
     records.write.mode("overwrite").option("lineSep", CRLF).option("maxRecordsPerFile", 0).text(path)

@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "export_files": _schema(("file_id", L), ("path", S), ("written_at", TS), ("body", S)),
     "report_build": _schema(("build_id", L), ("report_date", T.DateType()), ("built_at", TS)),
+    "signup": _schema(("id", L), ("sort_name", S), ("email", S), ("form", S), ("created_date", TS)),
     "report_store": _schema(
         ("Assignee_Name_act", S), ("Target_Name_act", S), ("Source_Email_act", S),
         ("Target_Email_act", S), ("Activity_Type_act", I), ("Subject_act", S),

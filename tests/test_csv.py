@@ -15,6 +15,7 @@ from activity_analytics.plans.reports import DOWNSTREAM_NAMES, REPORT_COLUMNS
 from activity_analytics.session import fresh_folder
 from activity_analytics.sources.csv_files import quote_field, write_csv
 from activity_analytics.sources.csv_text import parse_records
+from activity_analytics.sources.large_csv import file_records
 
 from .oracle import rows_of
 
@@ -158,3 +159,38 @@ def test_exported_files_validate_and_import_back(spark, data_root):
         | (F.length("Target_Email_act") > 255)
         | (F.date_format("Activity_Date_act", "SSSSSS") != "000000"))
     assert loaded.count() == report.count() - rejected.count()
+
+
+def test_many_tasks_read_one_file(spark, tmp_path, monkeypatch):
+    # Made-up values that look like ends of records or fields.
+    values = ["a", "", "two\nlines", "cr\r\nlf", '"', '""\n""', ",\n,", "x" * 700, "\r\n\r\n", '"\n' * 40, None]
+    rows = [(i, values[i % 11], values[i * 7 % 11]) for i in range(400)]
+    write_csv(spark.createDataFrame(rows, "id long, a string, b string").repartition(5), str(tmp_path / "one"), one_file_by="id")
+    assert len(glob.glob(str(tmp_path / "one" / "part-*"))) == 1
+    for size in ("1000", "128m"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            tasks = spark.read.text(str(tmp_path / "one")).rdd.getNumPartitions()
+            got = {r.record_no: r.fields for r in file_records(spark, str(tmp_path / "one")).collect()}
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert got == {0: ["id", "a", "b"]} | {i + 1: [str(i), a or "", b or ""] for i, a, b in rows}
+        assert tasks > 10 or size == "128m"
+
+
+def test_single_file_import(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    loaded = {r.record_no: tuple(r)[1:] for r in jobs.single_file_import(spark, d, output=str(tmp_path)).collect()}
+    rejected = {r.record_no for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+    report = jobs.activity_report(spark, d, "20210101", "20241231").orderBy("civicrm_activity_id")
+    rows = [tuple(v if v != "" else None for v in r) for r in jobs.reports.downstream(report).collect()]
+    assert loaded.keys() | rejected == set(range(1, len(rows) + 1)) and not loaded.keys() & rejected
+    lists = [n.endswith(("Name_act", "Email_act")) for n in DOWNSTREAM_NAMES]
+
+    def plain(row):
+        return tuple(sorted(v.split("\n\n;")) if many and v else v for v, many in zip(row, lists))
+
+    assert all(plain(row) == plain(rows[n - 1]) for n, row in loaded.items()) and len(loaded) > len(rejected)
+    with pytest.raises(ValueError):
+        jobs.single_file_import(spark, d, "19990101", "19990101", output=str(tmp_path / "none"))

@@ -44,6 +44,26 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     assert activity_scans and all("original_id" not in b and "modified_date" not in b for b in activity_scans)
 
 
+@pytest.mark.parametrize("threshold", ["10485760", "-1"])
+def test_one_day_report_does_not_shuffle_the_links(spark, sf001, threshold):
+    """Its few activities are sent to the links, also where Spark takes the activities for too many."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        plan = jobs.activity_report(spark, sf001, "20240101", "20240101")._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    scan = next(i for i, line in enumerate(plan) if "Scan parquet [activity_id" in line or "FileScan parquet [activity_id" in line)
+    above, level = [], depth[scan]
+    for i in range(scan - 1, -1, -1):
+        if depth[i] < level:
+            above.append(plan[i])
+            level = depth[i]
+    until_join = above[:next(i for i, line in enumerate(above) if "Join" in line) + 1]
+    assert "BroadcastHashJoin" in until_join[-1] and not any("Exchange" in line for line in until_join)
+
+
 def test_repeated_links_and_partitioning_do_not_change_the_report(spark, odd):
     t = Tables(spark, odd)
     window = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
