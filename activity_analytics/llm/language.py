@@ -34,11 +34,13 @@ def trigram_bins(text: str) -> np.ndarray:
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The bins that a text fills, in order, and how often; long texts are counted in parts."""
     if len(text) <= PART:
-        return np.unique(trigram_bins(text), return_counts=True)
-    text, counts = f" {text} ", np.zeros(BINS, dtype=np.int64)
-    for at in range(0, len(text) - 2, PART):
-        counts += np.bincount(trigram_bins(text[at:at + PART + 2])[1:-1], minlength=BINS)
-    return np.flatnonzero(counts), counts[counts > 0]
+        counts = np.bincount(trigram_bins(text), minlength=BINS)
+    else:
+        text, counts = f" {text} ", np.zeros(BINS, dtype=np.int64)
+        for at in range(0, len(text) - 2, PART):
+            counts += np.bincount(trigram_bins(text[at:at + PART + 2])[1:-1], minlength=BINS)
+    bins = np.flatnonzero(counts)
+    return bins, counts[bins]
 
 
 def has_letter(text: str | None) -> bool:
