@@ -22,6 +22,7 @@ from activity_analytics.llm.storage import saved, shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
 SHARDS_PER_PARTITION = 4
+NO_ID = (1 << 63) - 1
 
 
 @dataclass
@@ -32,31 +33,51 @@ class Block:
     texts: list[bytes]
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """The documents as rows (block, doc_ids, sizes, data), the texts compressed together; null texts are empty."""
+def text_blocks(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """The documents as rows (block, doc_ids, sizes, data), the texts compressed together; null texts are empty.
+
+    A null doc_id counts as ``NO_ID``, the last.  With ``whole_rows`` a block also has ``rows``: its documents
+    with all columns, ``text`` telling only whether there is one.  No join then has to fetch them again.
+    """
+    docs = docs if whole_rows else docs.select("doc_id", "text")
+    id_at, text_at = docs.columns.index("doc_id"), docs.columns.index("text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        held, size = [], 0
+        held, rows, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append((doc_id, (text.as_py() or "").encode()))
+            begin, texts = 0, batch.column(text_at)
+            batch = batch.set_column(text_at, "text", texts.is_valid())
+            for at, (doc_id, text) in enumerate(zip(batch.column(id_at).to_pylist(), texts)):
+                held.append((NO_ID if doc_id is None else doc_id, (text.as_py() or "").encode()))
                 size += len(held[-1][1])
                 if size >= BLOCK_BYTES:
-                    yield packed(number, held)
-                    number, held, size = number + 1, [], 0
+                    yield packed(number, held, [*rows, batch.slice(begin, at + 1 - begin)])
+                    number, held, rows, size, begin = number + 1, [], [], 0, at + 1
+            rows.append(batch.slice(begin))
         if held:
-            yield packed(number, held)
+            yield packed(number, held, rows)
 
-    def packed(number: int, held: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        held.sort(key=lambda d: d[0])
+    def packed(number: int, held: list[tuple[int, bytes]], rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        order = sorted(range(len(held)), key=lambda i: held[i][0])
+        held = [held[i] for i in order]
         data = pa.compress(b"".join(t for _, t in held), codec="zstd", asbytes=True)
-        return pa.RecordBatch.from_pydict({
+        columns = {
             "block": pa.array([number], pa.int64()), "doc_ids": pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
-            "sizes": pa.array([[len(t) for _, t in held]], pa.list_(pa.int64())), "data": pa.array([data], pa.binary())})
+            "sizes": pa.array([[len(t) for _, t in held]], pa.list_(pa.int64())), "data": pa.array([data], pa.binary())}
+        if whole_rows:
+            columns["rows"] = pa.array([to_bytes(pa.Table.from_batches(rows).take(order))], pa.binary())
+        return pa.RecordBatch.from_pydict(columns)
+
+    return saved(docs.mapInArrow(build, "block long, doc_ids array<long>, sizes array<long>, data binary"
+                                 + ", rows binary" * whole_rows), "text-blocks")
+
 
-    return saved(docs.select("doc_id", "text").mapInArrow(
-        build, "block long, doc_ids array<long>, sizes array<long>, data binary"), "text-blocks")
+def to_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def unpack(doc_ids: list[int], sizes: list[int], data: bytes) -> Block:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from activity_analytics.llm.near_duplicates import near_duplicates, without_near_duplicates
 from activity_analytics.llm.repeated_bytes import remove_repeated_bytes
@@ -39,7 +40,21 @@ def test_repeated_phrases(docs, texts, no_docs):
 def test_cut_documents_keep_their_columns(docs, texts):
     left = without_repeated_phrases(docs)
     assert left.columns == docs.columns
-    assert all(r.text == texts[r.doc_id] or r.n_chars == len(r.text) < len(texts[r.doc_id]) for r in left.collect())
+    kept = {r.doc_id: r for r in left.collect()}
+    want = {r.doc_id: r.kept if r.n_removed else texts[r.doc_id] for r in remove_repeated_phrases(docs).collect()
+            if not r.n_removed or r.kept}
+    assert {i: r.text for i, r in kept.items()} == want
+    assert all((r.n_chars, r.lang, r.source, r.block, r.key, r.start) == (len(r.text or ""), "xx", None, 1, "k", None)
+               for r in kept.values())
+
+
+def test_phrases_of_documents_with_equal_or_no_ids(spark):
+    phrase = " ".join("abcdefghijklmnop")
+    docs = spark.createDataFrame([(7, phrase, ["x"]), (7, phrase, None), (None, phrase + " end", ["y"]), (None, None, [])],
+                                 "doc_id long, text string, kept array<string>").coalesce(1)
+    assert sorted(map(repr, without_repeated_phrases(docs).collect())) == sorted(map(repr, [
+        Row(doc_id=7, text=phrase, kept=["x"]), Row(doc_id=7, text=phrase, kept=None),
+        Row(doc_id=None, text="end", kept=["y"]), Row(doc_id=None, text=None, kept=[])]))
 
 
 def test_repeated_bytes(docs, texts, no_docs):
