@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from activity_analytics.llm.storage import saved
 
+SPREAD = 64
+"""Groups that the edges of one vertex are dealt over, so that the centre of a large star never meets all of them."""
+
+
+def with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) with ``m``, the least b of each a.
+
+    Each group finds its own least b.  Only these meet in one place, which answers each group once.
+    """
+    edges = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    parts = edges.groupBy("a", "part").agg(F.min("b").alias("m"))
+    least = parts.groupBy("a").agg(F.min("m").alias("m"))
+    return edges.join(parts.select("a", "part").join(least, "a"), ["a", "part"])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per vertex of ``edges`` (a, b): vertex and component, its least vertex.
@@ -24,10 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := edges.select(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        edges = both.join(least, "a").where("b > a AND b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        below = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = saved(below.union(least).distinct(), "edges")
+        edges = with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        edges = saved(with_least(edges).select(
+            F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b")).distinct(), "edges")
     roots = edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(roots)
