@@ -7,6 +7,7 @@ defaults a routine run uses; windows are ``yyyyMMdd`` day strings.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
 from activity_analytics.plans import contacts, custom_sql, detail, duplicates, exports, pages, quality, refresh, reports, trends, versions
+from activity_analytics.sources.clustered import store_clustered
 from activity_analytics.sources.daily import DailyTable
 from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable
@@ -35,6 +37,19 @@ def activity_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_STA
     return reports.activity_report(*_report_inputs(spark, data_dir), lo, hi, types)
 
 
+def clustered_activity_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                              end: str = DEFAULT_END, buckets: int | None = None) -> DataFrame:
+    """The activity report from tables stored by activity, whose links need no shuffle however long the window is.
+
+    They are stored in a fresh database with as many buckets as there are shuffle partitions, unless told otherwise.
+    """
+    lo, hi = day_window(start, end)
+    location = fresh_folder(spark, "clustered")
+    t = store_clustered(Tables(spark, data_dir), os.path.basename(location).replace("-", "_"), location,
+                        buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return reports.activity_report(t.activity, t.activity_contact, t.contact, t.email, lo, hi)
+
+
 def collated_activity_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                              end: str = DEFAULT_END, types=REPORTED_TYPES) -> DataFrame:
     """The activity report with name and email lists distinct ignoring case, accents, trailing spaces."""
