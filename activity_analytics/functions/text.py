@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _fold(text: str) -> str:
+    if text.isascii():
+        return text.lower()
     decomposed = unicodedata.normalize("NFD", text)
     stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
     return stripped.casefold()
@@ -51,6 +53,11 @@ def _name_key_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else fold_text(v, strip="both"))
 
 
+@F.pandas_udf(StringType())
+def _phrase_key_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else " ".join(_fold(v).split()))
+
+
 def fold_key(text: Column) -> Column:
     """Key equal for values differing only by case, accents or trailing spaces."""
     return _fold_key_udf(text)
@@ -61,6 +68,11 @@ def name_key(text: Column) -> Column:
     return _name_key_udf(text)
 
 
+def phrase_key(text: Column) -> Column:
+    """As ``name_key``, with each run of white space inside as one space."""
+    return _phrase_key_udf(text)
+
+
 def email_key(email: Column) -> Column:
     """Key equal for addresses differing only by case or outer white space; NULL unless ``name@host``."""
     trimmed = F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))

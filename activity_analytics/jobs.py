@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from activity_analytics import REPORTED_TYPES, TARGET
 from activity_analytics.functions.dates import day_window, parse_compact, parse_day
 from activity_analytics.operators import filters, participants as P
-from activity_analytics.plans import contacts, custom_sql, detail, duplicates, exports, pages, quality, refresh, reports, trends, versions
+from activity_analytics.plans import contacts, custom_sql, detail, duplicates, exports, mentions, pages, quality, refresh, reports, trends, versions
 from activity_analytics.sources.clustered import store_clustered
 from activity_analytics.sources.daily import DailyTable
 from activity_analytics.sources.monthly import MonthlyTable
 from activity_analytics.sources.versioned import VersionedTable
 from activity_analytics.session import fresh_folder
-from activity_analytics.sources.tables import Tables
+from activity_analytics.sources.tables import Tables, stream_table
+from activity_analytics.streaming import participant_changes
 
 DEFAULT_START, DEFAULT_END = "20240101", "20241231"
 
@@ -162,6 +163,12 @@ def merged_participant_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.merged_participant_links(t.activity_contact, t.contact, t.email, t.signup)
 
 
+def contact_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities whose subject or notes name a contact, to answer requests for access to or erasure of personal data."""
+    t = Tables(spark, data_dir)
+    return mentions.contact_mentions(t.activity, t.activity_contact, t.contact)
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -621,3 +628,17 @@ def report_upsert_by_activity(spark: SparkSession, data_dir: str,
         ids = filters.day_window(inputs[0], lo, hi).select("id")
         refresh.merge_window(table, reports.activity_report(*inputs, lo, hi), ids)
     return table.read()
+
+
+def report_after_participant_changes(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                                     root: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """The report kept current over streams of changes to participant links, contacts and emails.
+
+    With the ``root`` of an earlier run, only changes that arrived since are taken in.
+    """
+    root = (root or fresh_folder(spark, "participant-changes")).rstrip("/")
+    activity, *tables = _report_inputs(spark, data_dir)
+    changes = (stream_table(spark, data_dir, n, files_per_batch) for n in ("link_change", "contact_change", "email_change"))
+    return participant_changes.consume(
+        spark, participant_changes.Participants(*changes), activity, participant_changes.Participants(*tables),
+        f"{root}/store", f"{root}/checkpoint", *day_window(start, end))

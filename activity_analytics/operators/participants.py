@@ -24,17 +24,24 @@ def activity_ids(activities: DataFrame) -> DataFrame:
     return activities.select(F.col("id").alias("activity_id"))
 
 
+def links_with(links: DataFrame, ids: DataFrame, key: str, heavy_from: DataFrame | None = None) -> DataFrame:
+    """Link rows whose ``key`` (activity_id or contact_id) is in ``ids``, a column of distinct ids.
+
+    Few ids are sent to the links, which then need no shuffle.  Otherwise the
+    join is salted, because one id can hold a large share of all links.
+    """
+    if fits_broadcast(ids):
+        return links.join(F.broadcast(ids), key)
+    other = "contact_id" if key == "activity_id" else "activity_id"
+    return salted_join(links, ids, key, "inner", spread_by=F.col(other), heavy_from=heavy_from)
+
+
 def links_of(links: DataFrame, activities: DataFrame, roles: Iterable[int] = ROLES) -> DataFrame:
     """Link rows of the given roles whose activity is in ``activities``; repeats kept.
 
-    Activity ids are unique, so an inner join is the semi-join.  The ids of a
-    short window are sent to the links, which then need no shuffle.  Otherwise
-    the join is salted, because a bulk mailing can hold a large share of all links.
+    Activity ids are unique, so an inner join is the semi-join.
     """
-    links_in_roles, ids = links.where(F.col("record_type_id").isin(list(roles))), activity_ids(activities)
-    if fits_broadcast(ids):
-        return links_in_roles.join(F.broadcast(ids), "activity_id")
-    return salted_join(links_in_roles, ids, "activity_id", "inner", spread_by=F.col("contact_id"), heavy_from=links)
+    return links_with(links.where(F.col("record_type_id").isin(list(roles))), activity_ids(activities), "activity_id", links)
 
 
 def contact_names(contact: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("postal_code", S),
     ),
     "export_files": _schema(("file_id", L), ("path", S), ("written_at", TS), ("body", S)),
+    "link_change": _schema(
+        ("change_id", L), ("arrived_at", TS), ("op", S), ("activity_id", L), ("contact_id", L), ("record_type_id", I),
+    ),
+    "contact_change": _schema(("change_id", L), ("arrived_at", TS), ("op", S), ("id", L), ("sort_name", S)),
+    "email_change": _schema(
+        ("change_id", L), ("arrived_at", TS), ("op", S), ("id", L), ("contact_id", L), ("email", S), ("is_primary", I),
+    ),
     "report_build": _schema(("build_id", L), ("report_date", T.DateType()), ("built_at", TS)),
     "signup": _schema(("id", L), ("sort_name", S), ("email", S), ("form", S), ("created_date", TS)),
     "report_store": _schema(
@@ -97,6 +104,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read one table as a stream of arriving files, with its declared types."""
+    path = table_path(data_dir, name)
+    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    # A pattern, because Spark streams a plain path only if it is a folder, and a table may be one file.
+    return conform(files.parquet(f"{path[:-1]}[{path[-1]}]"), name)
+
+
 class Tables:
     """Lazily read tables of one data folder, each read at most once per plan."""
 

@@ -10,7 +10,8 @@ import duckdb
 
 from activity_analytics import SEPARATOR
 
-TABLES = ("activity", "activity_contact", "contact", "email", "address", "export_files", "report_store", "report_build")
+TABLES = ("activity", "activity_contact", "contact", "email", "address", "export_files", "report_store", "report_build",
+          "link_change", "contact_change", "email_change")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
