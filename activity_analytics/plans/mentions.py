@@ -25,13 +25,16 @@ def words_of(text: Column) -> Column:
 
 def openings(words: Column) -> Column:
     """Hashes of every one, two and three consecutive words, each once."""
-    def following(starts: Column, ahead: int) -> Column:
-        # Null where a text ends too early for another word.
-        return F.zip_with(starts, F.slice(words, ahead + 1, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    def phrases(w: Column) -> Column:
+        def following(starts: Column, ahead: int) -> Column:
+            # Null where a text ends too early for another word.
+            return F.zip_with(starts, F.slice(w, ahead + 1, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    two = following(words, 1)
-    phrases = F.filter(F.concat(words, two, following(two, 2)), lambda p: p.isNotNull())
-    return F.array_distinct(F.transform(phrases, lambda p: F.xxhash64(p)))
+        two = following(w, 1)
+        return F.filter(F.concat(w, two, following(two, 2)), lambda p: p.isNotNull())
+
+    # As the value of a lambda, the words are split off once and not at every use.
+    return F.array_distinct(F.transform(F.flatten(F.transform(F.array(words), phrases)), lambda p: F.xxhash64(p)))
 
 
 def names_phrase(text: Column, name: Column) -> Column:
