@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activity_analytics.session import checkpoint_root
 from activity_analytics.sources.versioned import POINTER, hadoop_fs
 
 NO_MONTH = "none"
@@ -54,8 +53,16 @@ class MonthlyTable:
         touched = touched_keys.select(self.key).distinct()
         old = self.read().withColumn("_month", month_of(F.col(self.time_col)))
         # Stored once: the months, the range bounds and the write all read the new rows.
-        checkpoint_root(self.spark)
-        new = new_rows.select(cols).withColumn("_month", month_of(F.col(self.time_col))).checkpoint()
+        stage = f"stage-{uuid.uuid4().hex}"
+        arrived = f"{self.root}/{stage}-new"
+        try:
+            new_rows.select(cols).withColumn("_month", month_of(F.col(self.time_col))).write.parquet(arrived)
+            self._replace(old, self.spark.read.parquet(arrived), touched, stage)
+        finally:
+            self._fs.delete_tree(arrived)
+
+    def _replace(self, old: DataFrame, new: DataFrame, touched: DataFrame, stage: str) -> None:
+        cols = self.schema.fieldNames()
         # One row per month of the data: a bounded list, whatever the row count.
         months = sorted(r[0] for r in (
             old.join(touched, self.key, "left_semi").select("_month")
@@ -64,7 +71,6 @@ class MonthlyTable:
             return
         kept = old.where(F.col("_month").isin(months)).join(touched, self.key, "left_anti")
         content = kept.select(*cols, "_month").unionByName(new)
-        stage = f"stage-{uuid.uuid4().hex}"
         content.repartitionByRange("_month", self.key).write.mode("errorifexists").partitionBy("_month").parquet(
             f"{self.root}/{stage}")
         slices = {m: folder for m, folder in self._slices().items() if m not in months}

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
