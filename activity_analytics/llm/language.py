@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activity_analytics.llm.storage import small_batches
+
 BINS = 1 << 15
-TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
-LIMIT_DOCUMENTS = 1_000
-"""About so many whole texts set the limits below which a text is in no known language."""
 PART = 1 << 20
 """Characters of a text, or numbers of a batch, that are worked on at once."""
 DOUBT = 5.0
@@ -101,15 +100,15 @@ def sampled(labelled: DataFrame, total: int) -> tuple[DataFrame, dict[str, float
     return labelled.distinct(), shares
 
 
-def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+def train(labelled: DataFrame, max_documents: int | None = None) -> LanguageModel:
     """Learn from the columns text and lang.
 
-    At most about ``max_documents`` texts are used, chosen by their hash and
-    each counted once per language however often it is repeated.  Only frequent
-    languages are sampled.  Rows without a letter or a language teach nothing.
+    Every text counts once per language however often it is repeated.  Rows
+    without a letter or a language teach nothing.  With ``max_documents`` only about so
+    many texts are used, chosen by their hash, and only frequent languages are sampled.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    labelled, shares = sampled(labelled, max_documents)
+    labelled, shares = (labelled.distinct(), {}) if max_documents is None else sampled(labelled, max_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -130,13 +129,14 @@ def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Langu
         return pa.table({"lang": parts["lang"][:1], "documents": [sum(parts["documents"].to_pylist())], "counts": [total.tobytes()]})
 
     schema = "lang string, documents long, counts binary"
-    parts = labelled.repartition(8).mapInArrow(count, schema).groupBy("lang").applyInArrow(add, schema).collect()
+    with small_batches(labelled.sparkSession):
+        parts = labelled.mapInArrow(count, schema).groupBy("lang").applyInArrow(add, schema).collect()
     languages = sorted(p.lang for p in parts)
     counts = np.ones((BINS, len(languages)))
     documents = np.zeros(len(languages))
     for p in parts:
         counts[:, languages.index(p.lang)] += np.frombuffer(p.counts, dtype=np.int64)
-        documents[languages.index(p.lang)] += p.documents / shares[p.lang]
+        documents[languages.index(p.lang)] += p.documents / shares.get(p.lang, 1)
     return LanguageModel(languages, np.log(documents / max(1, documents.sum())),
                          np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
@@ -175,7 +175,7 @@ def evidence_limits(model: LanguageModel, labelled: DataFrame) -> dict[str, floa
     """Per language: the mean log-likelihood per trigram below which a text is not in it.
 
     It lies halfway between what texts that the model has not learnt from reach
-    and what the same texts reach with their letters shuffled.  A language
+    and what the same texts reach with their letters shuffled, by the median of all different texts.  A language
     without such texts must explain a text better than chance does.
     """
     usable = labelled.where(F.col("lang").isin(model.languages) & F.col("text").isNotNull()).select("text", "lang")
@@ -185,16 +185,20 @@ def evidence_limits(model: LanguageModel, labelled: DataFrame) -> dict[str, floa
     def reach(texts, languages):
         means = []
         for text, lang in zip(texts, languages):
-            mixed = "".join(np.random.default_rng(0).permutation(list(text)))
+            letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+            mixed = np.random.default_rng(0).permutation(letters).tobytes().decode("utf-32-le")
             means.append([float(shared.value.evidence(t, lang).mean()) if has_letter(t) else None for t in (text, mixed)])
         return pd.DataFrame(means, columns=["real", "shuffled"], dtype=float)
 
-    sample = sampled(usable, LIMIT_DOCUMENTS)[0].select("lang", reach("text", "lang").alias("reached"))
-    reached: dict[str, list[tuple[float, float]]] = {}
-    for row in sample.where("reached.real IS NOT NULL AND NOT isnan(reached.real)").collect():  # two numbers for each text
-        reached.setdefault(row.lang, []).append(tuple(row.reached))
-    return {lang: float(np.median(reached[lang], axis=0).mean()) if lang in reached else -float(np.log(BINS))
-            for lang in model.languages}
+    def median(of: str) -> Column:
+        return F.percentile_approx(f"reached.{of}", 0.5, 10_000)
+
+    reached = usable.distinct().select("lang", reach.asNondeterministic()("text", "lang").alias("reached")).where(
+        "reached.real IS NOT NULL AND NOT isnan(reached.real)")
+    with small_batches(labelled.sparkSession):
+        limits = {r.lang: r.limit for r in reached.groupBy("lang").agg(
+            ((median("real") + median("shuffled")) / 2).alias("limit")).collect()}
+    return {lang: limits.get(lang, -float(np.log(BINS))) for lang in model.languages}
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:

@@ -123,6 +123,21 @@ def test_rare_languages_are_learnt_from_a_large_table(spark):
     assert language.sampling_shares({"a": 1000, "b": 10, "c": 400}, 210) == {"b": 1.0, "c": 0.25, "a": 0.1}
 
 
+def test_every_text_teaches_and_sets_the_limits(spark):
+    texts = [f"text {i} {i * i}" for i in range(21_001)]
+    labelled = spark.createDataFrame([(t, "a") for t in texts + texts[:50]], "text string, lang string")
+    model = language.train(labelled)
+    counts = np.ones(language.BINS)
+    np.add.at(counts, np.concatenate([language.trigram_bins(t) for t in texts]), 1)
+    np.testing.assert_allclose(model.log_prob[:, 0], np.log(counts / counts.sum()), rtol=1e-5)
+
+    different = [f"tex{'t' * (i % 83)}{'e' * (i // 83)}" for i in range(3001)]
+    limits = language.evidence_limits(model, spark.createDataFrame([(t, "a") for t in different + different[:9]], "text string, lang string"))
+    real = [float(model.evidence(t, "a").mean()) for t in different]
+    mixed = [float(model.evidence("".join(np.random.default_rng(0).permutation(list(t))), "a").mean()) for t in different]
+    assert limits == {"a": pytest.approx((np.median(real) + np.median(mixed)) / 2)}
+
+
 def test_texts_in_no_known_language_are_dropped(spark, docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in language.with_known_language(unlabelled).collect()}
