@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_analytics import ASSIGNEE, SOURCE, TARGET
-from activity_analytics.operators.sizes import fits_broadcast
+from activity_analytics.operators.sizes import dealt_out, fits_broadcast
 from activity_analytics.operators.skew import salted_join
 
 ROLES = (ASSIGNEE, SOURCE, TARGET)
@@ -105,4 +105,6 @@ def resolve(
 def participations(links: DataFrame, activities: DataFrame, contact: DataFrame) -> DataFrame:
     """Distinct (activity_id, record_type_id, contact_id) of existing contacts."""
     existing = contact.select(F.col("id").alias("contact_id"))
-    return resolve(links_of(links, activities).distinct(), existing, all_links=links)
+    # Dealt out first: few links repeat, so looking for repeats where they are read only fills memory.
+    once = dealt_out(links_of(links, activities), "activity_id", "contact_id", "record_type_id", rows_of=links).distinct()
+    return resolve(once, existing, all_links=links)
