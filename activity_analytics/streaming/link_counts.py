@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activity_analytics.operators.sizes import dealt_out
 from activity_analytics.streaming.batches import read_batches, run_available, write_batch
 
 TRIPLES = T.StructType([
@@ -23,8 +24,9 @@ TRIPLES = T.StructType([
 def consume(links: DataFrame, store: str, checkpoint: str) -> None:
     """Consume the link stream ``links`` into ``store``, resuming from ``checkpoint``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        triples = batch.groupBy("record_type_id", "activity_id", "contact_id").agg(
-            F.count(F.lit(1)).alias("copies"))
+        # Dealt out first: few links repeat, so counting them where they are read only fills memory.
+        key = ["record_type_id", "activity_id", "contact_id"]
+        triples = dealt_out(batch, *key).groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
         write_batch(triples, store, batch_id)
 
     run_available(links.writeStream.foreachBatch(each), checkpoint)
@@ -32,7 +34,7 @@ def consume(links: DataFrame, store: str, checkpoint: str) -> None:
 
 def role_counts(spark: SparkSession, store: str) -> DataFrame:
     """Per role: links (repeats counted), distinct activities, distinct contacts."""
-    return read_batches(spark, store, TRIPLES).groupBy("record_type_id").agg(
+    return dealt_out(read_batches(spark, store, TRIPLES), "activity_id").groupBy("record_type_id").agg(
         F.sum("copies").cast("bigint").alias("links"),
         F.countDistinct("activity_id").alias("activities"),
         F.countDistinct("contact_id").alias("contacts"),
