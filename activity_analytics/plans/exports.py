@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from activity_analytics.functions.dates import compact_to_timestamp, dashed_to_timestamp
 from activity_analytics.plans.reports import DOWNSTREAM_COLUMNS, DOWNSTREAM_NAMES, REPORT_COLUMNS
 from activity_analytics.sources.csv_files import all_text, read_csv, write_csv
-from activity_analytics.sources.csv_text import csv_records
+from activity_analytics.sources.csv_text import file_texts_parsed
 from activity_analytics.sources.large_csv import file_records
 
 SNAPSHOT_HEADER = ("civicrm_activity_id", "civicrm_activity_activity_date_time")
@@ -67,7 +67,7 @@ def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return files.select("file_id", "path", csv_records(F.col("body")).alias("records"))
+    return file_texts_parsed(files.select("file_id", "path", "body"), "body")
 
 
 def export_file_validation(files: DataFrame) -> DataFrame:
