@@ -16,10 +16,15 @@ An empty result still writes a header.
 
 from __future__ import annotations
 
+import shutil
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activity_analytics.sources.versioned import hadoop_fs
+
 CRLF = "\r\n"
 
 
@@ -58,13 +63,17 @@ def csv_lines(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, one_file_by: str | None = None) -> str:
     """Write ``df`` as CSV text with a header to ``path``, replacing earlier content.
 
-    With ``one_file_by`` all records go into one file, ordered by that column.  One
-    task writes it, record by record, sorting on disk what memory does not hold.
+    With ``one_file_by`` all records go into one file, ordered by that column.
     """
     header = ",".join(quote_field(c) for c in df.columns)
+    if one_file_by and hadoop_fs(df.sparkSession, path).is_local():
+        csv_lines(df.orderBy(one_file_by)).write.mode("overwrite").option("lineSep", CRLF).option("maxRecordsPerFile", 0).text(path)
+        join_parts(df.sparkSession, path, header + CRLF)
+        return path
     first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     line = F.col("value")
-    # Rebalancing leaves no empty partition, which would become an empty file.
+    # Rebalancing leaves no empty partition, which would become an empty file.  Where files can't be
+    # written from several places at once, one task writes the one file, sorting on disk what memory does not hold.
     lines = csv_lines(df.repartition(1).sortWithinPartitions(one_file_by)) if one_file_by else csv_lines(df).hint("rebalance")
     records = lines.select(
         F.when(first_in_partition, F.concat(F.lit(header + CRLF), line)).otherwise(line).alias("value"))
@@ -78,6 +87,35 @@ def write_csv(df: DataFrame, path: str, one_file_by: str | None = None) -> str:
     return path
 
 
+def join_parts(spark: SparkSession, folder: str, header: str) -> None:
+    """Make one file of the parts just written to ``folder``, a mounted one, behind ``header``.
+
+    Each part is copied to its place in the file by a task of its own.
+    """
+    fs = hadoop_fs(spark, folder)
+    parts = sorted((s.getPath().getName(), s.getLen()) for s in fs.fs.listStatus(fs.p(folder)) if s.getPath().getName().startswith("part-"))
+    root = fs.p(folder).toUri().getPath()
+    # Readers skip names that begin with an underscore.
+    joined, at, places = f"{root}/_joined-{uuid.uuid4().hex}", len(header.encode()), []
+    for name, size in parts:
+        places.append((f"{root}/{name}", at))
+        at += size
+    with open(joined, "wb") as out:
+        out.write(header.encode())
+        out.truncate(at)
+
+    def copy(place: tuple[str, int]) -> None:
+        with open(place[0], "rb") as part, open(joined, "r+b") as out:
+            out.seek(place[1])
+            shutil.copyfileobj(part, out, 1 << 20)
+
+    if places:
+        spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    for part, _ in places:
+        fs.delete_tree(part)
+    fs.replace(joined, f"{root}/part-00000-{uuid.uuid4().hex}.txt")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` with an explicit schema."""
     return (

@@ -29,6 +29,10 @@ class _FS:
     def p(self, path: str):
         return self._path(path)
 
+    def is_local(self) -> bool:
+        """Whether paths are those of a disk or of shared storage mounted as a folder."""
+        return self.fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self.fs.exists(self.p(path))
 

@@ -13,8 +13,9 @@ from activity_analytics import jobs
 from activity_analytics.plans import exports
 from activity_analytics.plans.reports import DOWNSTREAM_NAMES, REPORT_COLUMNS
 from activity_analytics.session import fresh_folder
+from activity_analytics.sources import csv_files
 from activity_analytics.sources.csv_files import quote_field, write_csv
-from activity_analytics.sources.csv_text import parse_records
+from activity_analytics.sources.csv_text import file_texts_parsed, parse_records
 from activity_analytics.sources.large_csv import file_records
 
 from .oracle import rows_of
@@ -179,6 +180,29 @@ def test_many_tasks_read_one_file(spark, tmp_path, monkeypatch):
         assert tasks > 10 or size == "128m"
 
 
+def test_many_tasks_write_one_file(spark, tmp_path, monkeypatch):
+    # Each record names the task that formatted it.
+    monkeypatch.setattr(csv_files, "csv_lines", lambda df: df.select(F.concat_ws(",", "id", F.spark_partition_id()).alias("value")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(spark.range(1000).repartition(5), str(tmp_path / "one"), one_file_by="id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (file,) = glob.glob(str(tmp_path / "one" / "part-*"))
+    with open(file, newline="") as f:
+        header, *records = f.read().removesuffix("\r\n").split("\r\n")
+    assert header == "id" and [int(r.split(",")[0]) for r in records] == list(range(1000))
+    assert len({r.split(",")[1] for r in records}) > 2
+
+
+def test_files_are_parsed_one_at_a_time(spark):
+    # Made-up files.
+    bodies = ['a,b\n1,"x\ny"\n', None, "", "c\r\n\r\n2"]
+    files = spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string").coalesce(1)
+    got = {r.file_id: r.records for r in file_texts_parsed(files, "body").collect()}
+    assert got == {0: [["a", "b"], ["1", "x\ny"]], 1: None, 2: [], 3: [["c"], [], ["2"]]}
+
+
 def test_single_file_import(spark, data_root, tmp_path):
     d = os.path.join(data_root, "odd")
     loaded = {r.record_no: tuple(r)[1:] for r in jobs.single_file_import(spark, d, output=str(tmp_path)).collect()}
