@@ -75,6 +75,17 @@ def test_odd_names(spark):
     assert {r[:2] for r in want} == {(1, 1), (1, 2), (2, 3), (4, 6), (5, 7), (6, 8), (7, 9), (8, 10), (9, 11), (11, 1), (11, 2), (11, 3)}
 
 
+def test_only_phrases_that_begin_a_name_are_looked_up(spark):
+    # Made-up people and notes.
+    people = spark.createDataFrame([("ana osterby",), ("(li)",), ("one two three four",)], "name string")
+    notes = [(1, "zero one two three five"), (2, "one two ana. li2 liam"), (3, "ana osterby, li and li"), (4, "..."), (5, "東京 li"), (6, "one two"), (7, "three")]
+    names = people.withColumn("opening", mentions.opening("name"))
+    got = mentions.with_openings(spark.createDataFrame(notes, "id long, text string").coalesce(1), names).collect()
+    opening = {r.name: r.opening for r in names.collect()}
+    assert {r.id: set(r.openings) for r in got} == {
+        1: {opening["one two three four"]}, 3: {opening["ana osterby"], opening["(li)"]}, 5: {opening["(li)"]}}
+
+
 def test_no_rows(spark):
     empty = [spark.createDataFrame([], s) for s in (
         "id long, subject string, details string", "activity_id long, contact_id long", "id long, display_name string")]
