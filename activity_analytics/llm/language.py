@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.storage import small_batches
+from activity_analytics.llm.storage import saved, small_batches
 
 BINS = 1 << 15
 UNDETERMINED = "und"
@@ -223,4 +223,8 @@ def with_known_language(docs: DataFrame) -> DataFrame:
             and float((model.evidence(text, language) - limits[language]).sum(dtype=np.float64)) >= -DOUBT
             for text, (language, _) in zip(texts, model.predict(texts.tolist()))], dtype=bool)
 
-    return docs.where(known("text"))
+    # Stored here, so that the texts meet the model in small batches, however the caller writes the result.
+    key = F.sha2(F.col("text").cast("binary"), 256)
+    texts = docs.where("text IS NOT NULL")
+    unknown = saved(texts.where(~known("text")).select(key.alias("_unknown")).distinct(), "unknown-languages")
+    return texts.join(unknown, key == F.col("_unknown"), "left_anti")

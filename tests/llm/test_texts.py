@@ -151,6 +151,10 @@ def test_texts_in_no_known_language_are_dropped(spark, docs, texts):
     assert left.where("doc_id < 0").count() == 0
     assert left.where("lang is not null").count() > 0.99 * known.where("text rlike '[a-zA-Z]'").count()
     assert left.where("lang is null").count() < 0.05 * foreign.count()
+    # Whoever writes the result sends no more texts to Python, where batches of any size would take memory.
+    assert "ArrowEvalPython" not in left._jdf.queryExecution().toString()
+    twice = known.limit(20).union(known.limit(20)).withColumn("doc_id", F.lit(None).cast("long"))
+    assert language.with_known_language(twice).count() % 2 == 0 < language.with_known_language(twice).count()
 
 
 def test_decontamination(spark, docs, texts, no_docs):
